@@ -1,0 +1,24 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every task. Sides that are
+# broadcast here are per-file or per-product lists of a few narrow columns,
+# so this bound keeps a broadcast to a few tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The row count is measured (or passed in when already known); a larger
+    side is returned unmarked and joins by shuffle, where adaptive execution
+    can still split skewed partitions.
+    """
+    rows = df.count() if known_rows is None else known_rows
+    return F.broadcast(df) if rows <= max_rows else df
