@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder all executors share"
+            )
+        # A single-machine session has no shared storage to name; it gets its
+        # own folder, registered as the checkpoint directory for the session.
+        base = tempfile.mkdtemp(prefix="fillwise-")
+        spark.sparkContext.setCheckpointDir(base)
+        spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/fillwise/{name}-{uuid.uuid4().hex}"
 
 
