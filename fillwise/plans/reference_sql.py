@@ -220,6 +220,7 @@ SELECTS = {
     "stage_orders": "SELECT * FROM stg_orders",
     "stage_shipments": "SELECT * FROM stg_fulfillment",
     "flag_duplicate_shipments": "SELECT * FROM f_flagged",
+    "latest_shipment_per_id": "SELECT * EXCLUDE (_is_duplicate) FROM f_latest",
     "direct_matches": "SELECT * FROM direct_matches",
     "open_orders": "SELECT * FROM open_orders",
     "inference_candidates": "SELECT * FROM inference_candidates",
