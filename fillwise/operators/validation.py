@@ -139,14 +139,16 @@ def reject_if_any(violating: DataFrame, feed: str) -> None:
         raise FeedRejected(f"{feed} feed rejected: " + "; ".join(parts))
 
 
-def order_rows(lines: DataFrame) -> DataFrame:
+def order_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed raw orders from lines that pass the rules.
 
     Identifiers, codes, dates and region are stripped (blank becomes NULL);
     the name, description and rep id stay exactly as written; order_id and
-    ordered_qty become 64-bit integers. Dates stay text.
+    ordered_qty become 64-bit integers. Dates stay text. ``keep`` names
+    line columns (such as file_id) carried in front.
     """
     return lines.select(
+        *keep,
         strict_long(blank_to_null("order_id")).alias("order_id"),
         blank_to_null("customer_code").alias("customer_code"),
         empty_to_null("customer_name").alias("customer_name"),
@@ -160,14 +162,16 @@ def order_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def shipment_rows(lines: DataFrame) -> DataFrame:
+def shipment_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed raw shipments from lines that pass the rules.
 
     fulfillment_id, sku and carrier are stripped; order_ref, account_id,
     ship_date and notes stay as written; shipped_qty becomes a 64-bit
-    integer and delivery_confirmed a three-valued boolean.
+    integer and delivery_confirmed a three-valued boolean. ``keep`` names
+    line columns carried in front.
     """
     return lines.select(
+        *keep,
         blank_to_null("fulfillment_id").alias("fulfillment_id"),
         empty_to_null("order_ref").alias("order_ref"),
         empty_to_null("account_id").alias("account_id"),

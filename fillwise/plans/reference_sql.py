@@ -329,6 +329,18 @@ SELECTS = {
     "malformed_fulfillment_ids": """
         SELECT file_id, line_no, t_fulfillment_id AS fulfillment_id FROM f_clean
         WHERE t_fulfillment_id IS NOT NULL AND NOT regexp_full_match(t_fulfillment_id, 'F-[0-9]{4,}')""",
+    "resume_feed_loads": """
+        SELECT ff.file_id, ff.feed, coalesce(l.n, 0) AS lines_loaded, coalesce(q.n, 0) AS lines_quarantined
+        FROM feed_files ff
+        LEFT JOIN (SELECT file_id, count(*) AS n FROM (
+                     SELECT file_id FROM o_checked WHERE rule IS NULL
+                     UNION ALL SELECT file_id FROM f_checked WHERE rule IS NULL) GROUP BY file_id) l
+          USING (file_id)
+        LEFT JOIN (SELECT file_id, count(*) AS n FROM (
+                     SELECT file_id FROM o_checked WHERE rule IS NOT NULL
+                     UNION ALL SELECT file_id FROM f_checked WHERE rule IS NOT NULL) GROUP BY file_id) q
+          USING (file_id)
+        WHERE ff.feed IN ('orders', 'fulfillment')""",
     "check_feed_headers": """
         SELECT file_id, feed,
                list_sort(list_filter(req, lambda x: NOT list_contains(header, x))) AS missing,
