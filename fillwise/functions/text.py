@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # space character plus the separators U+001C to U+001F, the same set that
 # Python's str.strip() removes.
 EDGE_SPACE = r"(?U)\A[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
+# One edge character of that set, to test a field's first and last character
+# before running the replacement.
+EDGE_CHAR = r"(?U)[\s\x{1c}-\x{1f}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -16,8 +19,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_edges(c: Column | str) -> Column:
-    """Remove leading and trailing white space; inner text is untouched."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing white space; inner text is untouched.
+
+    Most fields carry no padding, so the regular expression only runs on
+    values whose first or last character is white space.
+    """
+    c = _col(c)
+    padded = F.concat(F.substring(c, 1, 1), F.substring(c, -1, 1)).rlike(EDGE_CHAR)
+    return F.when(padded, F.regexp_replace(c, EDGE_SPACE, "")).otherwise(c)
 
 
 def blank_to_null(c: Column | str) -> Column:

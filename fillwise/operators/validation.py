@@ -51,24 +51,63 @@ def _is(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+# Cleaned fields computed once per line before the rules read them, so each
+# regular expression runs once per field however many rules use it.
+ORDER_FIELDS = {
+    "_order_id": lambda: blank_to_null("order_id"),
+    "_customer_code": lambda: blank_to_null("customer_code"),
+    "_product_code": lambda: blank_to_null("product_code"),
+    "_qty": lambda: strict_long("ordered_qty"),
+    "_order_date": lambda: blank_to_null("order_date"),
+    "_requested": lambda: blank_to_null("requested_ship_date"),
+    "_region": lambda: blank_to_null("region"),
+}
+ORDER_PARSED = {
+    "_order_id_long": lambda: strict_long(F.col("_order_id"), strip=False),
+    "_order_date_parsed": lambda: normalize_date(F.col("_order_date")),
+    "_requested_parsed": lambda: normalize_date(F.col("_requested")),
+}
+SHIPMENT_FIELDS = {
+    "_fulfillment_id": lambda: blank_to_null("fulfillment_id"),
+    "_sku": lambda: blank_to_null("sku"),
+    "_qty": lambda: strict_long("shipped_qty"),
+    "_carrier": lambda: blank_to_null("carrier"),
+}
+
+
+def _with_fields(lines: DataFrame, *stages: dict) -> DataFrame:
+    for stage in stages:
+        lines = lines.withColumns({name: make() for name, make in stage.items()})
+    return lines
+
+
+def prepare_order_lines(lines: DataFrame) -> DataFrame:
+    """Orders lines with their cleaned and parsed fields as ``_``-prefixed columns."""
+    return _with_fields(lines, ORDER_FIELDS, ORDER_PARSED)
+
+
+def prepare_shipment_lines(lines: DataFrame) -> DataFrame:
+    """Shipment lines with their cleaned fields as ``_``-prefixed columns."""
+    return _with_fields(lines, SHIPMENT_FIELDS)
+
+
 def order_rules() -> list[Rule]:
-    """Load rules of the orders feed over the export text columns, in order."""
-    oid = blank_to_null("order_id")
-    order_date = blank_to_null("order_date")
-    requested = blank_to_null("requested_ship_date")
-    region = blank_to_null("region")
-    qty = strict_long("ordered_qty")
+    """Load rules of the orders feed, in order, over :func:`prepare_order_lines` columns."""
+    qty = F.col("_qty")
+    order_date = F.col("_order_date")
+    requested = F.col("_requested")
+    region = F.col("_region")
     return [
-        Rule("order_id_blank", oid.isNull()),
-        Rule("order_id_not_integer", strict_long(oid).isNull()),
-        Rule("customer_code_blank", blank_to_null("customer_code").isNull()),
-        Rule("product_code_blank", blank_to_null("product_code").isNull()),
+        Rule("order_id_blank", F.col("_order_id").isNull()),
+        Rule("order_id_not_integer", F.col("_order_id_long").isNull()),
+        Rule("customer_code_blank", F.col("_customer_code").isNull()),
+        Rule("product_code_blank", F.col("_product_code").isNull()),
         Rule("ordered_qty_not_integer", qty.isNull()),
         Rule("ordered_qty_not_positive", _is(qty <= 0)),
-        Rule("order_date_format", order_date.isNotNull() & normalize_date(order_date).isNull()),
+        Rule("order_date_format", order_date.isNotNull() & F.col("_order_date_parsed").isNull()),
         Rule(
             "requested_ship_date_format",
-            requested.isNotNull() & normalize_date(requested).isNull(),
+            requested.isNotNull() & F.col("_requested_parsed").isNull(),
         ),
         Rule("region_not_allowed", region.isNotNull() & ~_is(region.isin(*REGIONS))),
         Rule("order_date_blank", order_date.isNull()),
@@ -76,18 +115,18 @@ def order_rules() -> list[Rule]:
 
 
 def shipment_rules(min_digits: int = FULFILLMENT_ID_DIGITS) -> list[Rule]:
-    """Load rules of the fulfillment feed over the export text columns, in order.
+    """Load rules of the fulfillment feed, in order, over :func:`prepare_shipment_lines` columns.
 
     A repeated fulfillment_id is not a violation; it is reported as a warning.
     """
-    fid = blank_to_null("fulfillment_id")
-    carrier = blank_to_null("carrier")
-    qty = strict_long("shipped_qty")
+    fid = F.col("_fulfillment_id")
+    carrier = F.col("_carrier")
+    qty = F.col("_qty")
     ship_date = F.col("ship_date")
     return [
         Rule("fulfillment_id_blank", fid.isNull()),
         Rule("fulfillment_id_pattern", ~_is(fid.rlike(fulfillment_id_pattern(min_digits)))),
-        Rule("sku_blank", blank_to_null("sku").isNull()),
+        Rule("sku_blank", F.col("_sku").isNull()),
         Rule("shipped_qty_not_integer", qty.isNull()),
         Rule("shipped_qty_not_positive", _is(qty <= 0)),
         Rule("carrier_not_allowed", carrier.isNotNull() & ~_is(carrier.isin(*CARRIERS))),
@@ -96,22 +135,34 @@ def shipment_rules(min_digits: int = FULFILLMENT_ID_DIGITS) -> list[Rule]:
 
 
 def first_broken_rule(rules: list[Rule]) -> Column:
-    """Name of the first rule a line breaks, or NULL when it breaks none."""
-    return F.coalesce(*[F.when(r.broken, F.lit(r.name)) for r in rules])
+    """Name of the first rule a line breaks, or NULL when it breaks none.
+
+    The expression reads the task's split id, which makes it
+    nondeterministic, so the optimizer keeps filters on the rule above the
+    projection that computes it. Otherwise it would push such a filter down
+    to the scan with every cleaned field substituted in: each check would
+    run once per reference, and before the lines are spread over tasks.
+    """
+    first = F.coalesce(*[F.when(r.broken, F.lit(r.name)) for r in rules])
+    return F.when(F.spark_partition_id() >= 0, first)
 
 
 def with_rule(lines: DataFrame, rules: list[Rule], name: str = "rule") -> DataFrame:
-    """Attach each line's first broken rule (NULL for lines that pass)."""
+    """Attach each line's first broken rule (NULL for lines that pass).
+
+    ``lines`` must carry the prepared columns the rules read.
+    """
     return lines.withColumn(name, first_broken_rule(rules))
 
 
-def violations(lines: DataFrame, rules: list[Rule], shown: str) -> DataFrame:
-    """Every line that breaks a rule: file_id, line_no, ``shown`` as written, rule."""
-    return (
-        with_rule(lines, rules)
-        .where(F.col("rule").isNotNull())
-        .select("file_id", "line_no", shown, "rule")
-    )
+def check_order_lines(lines: DataFrame) -> DataFrame:
+    """Orders lines, prepared, with their first broken ``rule``."""
+    return with_rule(prepare_order_lines(lines), order_rules())
+
+
+def check_shipment_lines(lines: DataFrame, min_digits: int = FULFILLMENT_ID_DIGITS) -> DataFrame:
+    """Shipment lines, prepared, with their first broken ``rule``."""
+    return with_rule(prepare_shipment_lines(lines), shipment_rules(min_digits))
 
 
 def reject_if_any(violating: DataFrame, feed: str) -> None:
@@ -140,7 +191,7 @@ def reject_if_any(violating: DataFrame, feed: str) -> None:
 
 
 def order_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed raw orders from lines that pass the rules.
+    """Typed raw orders from prepared lines that pass the rules.
 
     Identifiers, codes, dates and region are stripped (blank becomes NULL);
     the name, description and rep id stay exactly as written; order_id and
@@ -149,21 +200,21 @@ def order_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     return lines.select(
         *keep,
-        strict_long(blank_to_null("order_id")).alias("order_id"),
-        blank_to_null("customer_code").alias("customer_code"),
+        F.col("_order_id_long").alias("order_id"),
+        F.col("_customer_code").alias("customer_code"),
         empty_to_null("customer_name").alias("customer_name"),
-        blank_to_null("product_code").alias("product_code"),
+        F.col("_product_code").alias("product_code"),
         empty_to_null("product_description").alias("product_description"),
-        strict_long("ordered_qty").alias("ordered_qty"),
-        blank_to_null("order_date").alias("order_date"),
-        blank_to_null("requested_ship_date").alias("requested_ship_date"),
-        blank_to_null("region").alias("region"),
+        F.col("_qty").alias("ordered_qty"),
+        F.col("_order_date").alias("order_date"),
+        F.col("_requested").alias("requested_ship_date"),
+        F.col("_region").alias("region"),
         empty_to_null("rep_id").alias("rep_id"),
     )
 
 
 def shipment_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed raw shipments from lines that pass the rules.
+    """Typed raw shipments from prepared lines that pass the rules.
 
     fulfillment_id, sku and carrier are stripped; order_ref, account_id,
     ship_date and notes stay as written; shipped_qty becomes a 64-bit
@@ -172,13 +223,13 @@ def shipment_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     return lines.select(
         *keep,
-        blank_to_null("fulfillment_id").alias("fulfillment_id"),
+        F.col("_fulfillment_id").alias("fulfillment_id"),
         empty_to_null("order_ref").alias("order_ref"),
         empty_to_null("account_id").alias("account_id"),
-        blank_to_null("sku").alias("sku"),
-        strict_long("shipped_qty").alias("shipped_qty"),
+        F.col("_sku").alias("sku"),
+        F.col("_qty").alias("shipped_qty"),
         empty_to_null("ship_date").alias("ship_date"),
-        blank_to_null("carrier").alias("carrier"),
+        F.col("_carrier").alias("carrier"),
         parse_flag("delivery_confirmed").alias("delivery_confirmed"),
         empty_to_null("notes").alias("notes"),
     )

@@ -6,33 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillwise.operators import quality
 from fillwise.plans.models import Models
+from fillwise.sources.tables import cut_lineage
+
+
+def _models(spark: SparkSession, data_dir: str) -> Models:
+    # Checks read every layer several times: compute each layer once.
+    return Models.read(spark, data_dir, cut=cut_lineage)
 
 
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared not-null tests across raw, staged, intermediate and mart relations."""
-    return quality.not_null_checks(Models.read(spark, data_dir).relations())
+    return quality.not_null_checks(_models(spark, data_dir).relations())
 
 
 def unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared uniqueness tests."""
-    return quality.unique_checks(Models.read(spark, data_dir).relations())
+    return quality.unique_checks(_models(spark, data_dir).relations())
 
 
 def accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared accepted-value tests on region, carrier and match class."""
-    return quality.accepted_values_checks(Models.read(spark, data_dir).relations())
+    return quality.accepted_values_checks(_models(spark, data_dir).relations())
 
 
 def fill_rate_bounds_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """No negative fill rate (error); none above 1.0 (warning)."""
-    return quality.fill_rate_bounds_checks(Models.read(spark, data_dir).fill_rate)
+    return quality.fill_rate_bounds_checks(_models(spark, data_dir).fill_rate)
 
 
 def qty_at_risk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unfulfilled order carries a positive quantity at risk."""
-    return quality.qty_at_risk_check(Models.read(spark, data_dir).unfulfilled)
+    return quality.qty_at_risk_check(_models(spark, data_dir).unfulfilled)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared model test with its severity, observed count and outcome."""
-    return quality.quality_report(Models.read(spark, data_dir).relations())
+    return quality.quality_report(_models(spark, data_dir).relations())

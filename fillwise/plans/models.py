@@ -10,6 +10,7 @@ exchanges.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,10 @@ from pyspark.sql import functions as F
 from fillwise.operators import marts, matching, staging
 from fillwise.operators.validation import (
     FULFILLMENT_ID_DIGITS,
+    check_order_lines,
+    check_shipment_lines,
     order_rows,
-    order_rules,
     shipment_rows,
-    shipment_rules,
-    with_rule,
 )
 from fillwise.sources.exports import ExportTables, scan_order_export, scan_shipment_export
 
@@ -40,19 +40,19 @@ class Feeds:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return scan_order_export(self.exports.order_export, self.exports.feed_files)
+        return scan_order_export(self.exports)
 
     @cached_property
     def shipment_lines(self) -> DataFrame:
-        return scan_shipment_export(self.exports.shipment_export, self.exports.feed_files)
+        return scan_shipment_export(self.exports)
 
     @cached_property
     def checked_orders(self) -> DataFrame:
-        return with_rule(self.order_lines, order_rules())
+        return check_order_lines(self.order_lines)
 
     @cached_property
     def checked_shipments(self) -> DataFrame:
-        return with_rule(self.shipment_lines, shipment_rules(self.min_id_digits))
+        return check_shipment_lines(self.shipment_lines, self.min_id_digits)
 
     @cached_property
     def passing_orders(self) -> DataFrame:
@@ -86,21 +86,30 @@ class Feeds:
 class Models:
     """Staged relations, the match, reconciled lines and marts over two raw tables."""
 
-    def __init__(self, raw_orders: DataFrame, raw_shipments: DataFrame):
+    def __init__(
+        self,
+        raw_orders: DataFrame,
+        raw_shipments: DataFrame,
+        cut: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        """``cut``, when given, materialises the staged relations, the links
+        and the reconciled lines (for example ``cut_lineage``), so jobs that
+        read them many times compute each once."""
         self.raw_orders = raw_orders
         self.raw_shipments = raw_shipments
+        self._cut = cut or (lambda df: df)
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds) -> "Models":
-        return cls(feeds.raw_orders, feeds.raw_shipments)
+    def from_feeds(cls, feeds: Feeds, cut=None) -> "Models":
+        return cls(feeds.raw_orders, feeds.raw_shipments, cut)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Models":
-        return cls.from_feeds(Feeds.read(spark, data_dir))
+    def read(cls, spark: SparkSession, data_dir: str, cut=None) -> "Models":
+        return cls.from_feeds(Feeds.read(spark, data_dir), cut)
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stage_orders(self.raw_orders)
+        return self._cut(staging.stage_orders(self.raw_orders))
 
     @cached_property
     def latest_shipments(self) -> DataFrame:
@@ -108,11 +117,11 @@ class Models:
 
     @cached_property
     def stg_shipments(self) -> DataFrame:
-        return staging.type_shipments(self.latest_shipments)
+        return self._cut(staging.type_shipments(self.latest_shipments))
 
     @cached_property
     def links(self) -> DataFrame:
-        return matching.shipment_links(self.stg_orders, self.stg_shipments)
+        return self._cut(matching.shipment_links(self.stg_orders, self.stg_shipments))
 
     @cached_property
     def match_map(self) -> DataFrame:
@@ -120,7 +129,7 @@ class Models:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return matching.reconciled_lines_from_links(self.stg_orders, self.links)
+        return self._cut(matching.reconciled_lines_from_links(self.stg_orders, self.links))
 
     @cached_property
     def fill_rate(self) -> DataFrame:

@@ -63,24 +63,45 @@ class HeaderError(ValueError):
     """A delivered file lacks a required column of its feed."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class ExportTables:
     """The three export tables of one delivery history, read from a directory."""
 
     order_export: DataFrame
     shipment_export: DataFrame
     feed_files: DataFrame
+    _audit: dict | None = None
+
+    def header_audit(self) -> dict:
+        """Per feed: names of files missing a required column (a few), and how
+        many files lack an optional column. One small aggregate, run once."""
+        if self._audit is None:
+            self._audit = audit_headers(self.feed_files)
+        return self._audit
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "ExportTables":
         base = data_dir.rstrip("/")
         return cls(
-            order_export=spark.read.parquet(f"{base}/order_export.parquet"),
-            shipment_export=spark.read.parquet(f"{base}/shipment_export.parquet"),
+            order_export=spread(spark.read.parquet(f"{base}/order_export.parquet")),
+            shipment_export=spread(spark.read.parquet(f"{base}/shipment_export.parquet")),
             feed_files=spark.read.parquet(f"{base}/feed_files.parquet"),
         )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the session's cores when the scan yields fewer splits.
+
+    Per-line cleaning and rule checks are CPU work with no shuffle; a table
+    stored as a few large row groups would otherwise run them in a few
+    tasks. A scan of many files already has enough splits and is left as is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _text_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
@@ -112,59 +133,58 @@ def check_feed_headers(feed_files: DataFrame) -> DataFrame:
     )
 
 
-def _audit_headers(feed_files: DataFrame, feed: str) -> tuple[list[str], int]:
-    """Names of this feed's files with a missing required column (at most a few),
-    and how many of its files lack an optional column. One small aggregate."""
-    optional = FEEDS[feed][1]
-    files = feed_files.where(F.col("feed") == feed)
-    checked = check_feed_headers(files).join(files.select("file_id", "file_name", "header"), "file_id")
-    lacks_optional = (
-        F.lit(False)
-        if not optional
-        else ~F.forall(_text_array(optional), lambda c: F.array_contains(F.col("header"), c))
+def audit_headers(feed_files: DataFrame) -> dict:
+    """For each feed: (names of files with a missing required column, at most a
+    few; count of files lacking an optional column). One aggregate over the
+    file list, one row per feed to the driver."""
+    checked = check_feed_headers(feed_files).join(
+        feed_files.select("file_id", "file_name", "header"), "file_id"
+    )
+    optional = _text_array(FULFILLMENT_OPTIONAL)
+    lacks_optional = (F.col("feed") == "fulfillment") & ~F.forall(
+        optional, lambda c: F.array_contains(F.col("header"), c)
     )
-    row = checked.agg(
-        F.count_if(~F.col("accepted")).alias("bad"),
+    rows = checked.groupBy("feed").agg(
         F.slice(
             F.array_sort(F.collect_set(F.when(~F.col("accepted"), F.col("file_name")))),
             1,
             NAMES_IN_MESSAGE,
         ).alias("names"),
         F.count_if(lacks_optional).alias("lacking"),
-    ).first()
-    if row["bad"]:
-        return list(row["names"]), row["lacking"]
-    return [], row["lacking"]
+    ).collect()
+    audit = {feed: ([], 0) for feed in FEEDS}
+    for r in rows:
+        audit[r["feed"]] = (list(r["names"]), int(r["lacking"]))
+    return audit
 
 
-def _require_headers(feed_files: DataFrame, feed: str) -> int:
-    bad, lacking = _audit_headers(feed_files, feed)
+def _require_headers(exports: "ExportTables", feed: str) -> int:
+    bad, lacking = exports.header_audit().get(feed, ([], 0))
     if bad:
-        raise HeaderError(
-            f"{feed} export files lack required columns: {', '.join(bad)}"
-        )
+        raise HeaderError(f"{feed} export files lack required columns: {', '.join(bad)}")
     return lacking
 
 
-def scan_order_export(order_export: DataFrame, feed_files: DataFrame) -> DataFrame:
+def scan_order_export(exports: ExportTables) -> DataFrame:
     """Every orders export line with its ten business columns, text as written.
 
     Fails, naming the files, when any orders file's header lacks a declared
     column. Header order and extra header columns do not matter.
     """
-    _require_headers(feed_files, "orders")
-    return order_export.select("file_id", "line_no", *ORDER_COLUMNS)
+    _require_headers(exports, "orders")
+    return exports.order_export.select("file_id", "line_no", *ORDER_COLUMNS)
 
 
-def scan_shipment_export(shipment_export: DataFrame, feed_files: DataFrame) -> DataFrame:
+def scan_shipment_export(exports: ExportTables) -> DataFrame:
     """Every shipment export line with its nine business columns, text as written.
 
     ``delivery_confirmed`` may be absent from a file's header; every line of
     such a file reads it as NULL. Any other missing column fails the scan,
     naming the files.
     """
-    lacking = _require_headers(feed_files, "fulfillment")
-    lines = shipment_export.select("file_id", "line_no", *FULFILLMENT_COLUMNS)
+    lacking = _require_headers(exports, "fulfillment")
+    feed_files = exports.feed_files
+    lines = exports.shipment_export.select("file_id", "line_no", *FULFILLMENT_COLUMNS)
     if lacking == 0:
         return lines
     # Files without the optional column: a per-file list, small next to the

@@ -30,6 +30,23 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/fillwise/{name}-{uuid.uuid4().hex}"
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, set up as in :func:`scratch_dir`."""
+    scratch_dir(spark, "probe")
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the checkpoint directory and read on from there.
+
+    Jobs that read one relation many times (quality checks over every layer)
+    compute it once; a lost executor re-reads the checkpoint instead of
+    recomputing the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def replace_table(df: DataFrame, path: str, partitions: int | None = None) -> int:
     """Write ``df`` as Parquet at ``path``, replacing what was there; return its row count.
 
