@@ -329,6 +329,82 @@ SELECTS = {
     "malformed_fulfillment_ids": """
         SELECT file_id, line_no, t_fulfillment_id AS fulfillment_id FROM f_clean
         WHERE t_fulfillment_id IS NOT NULL AND NOT regexp_full_match(t_fulfillment_id, 'F-[0-9]{4,}')""",
+    "blank_to_null_orders": """
+        SELECT file_id, line_no, t_order_id AS order_id, t_customer_code AS customer_code, customer_name,
+               t_product_code AS product_code, product_description, ordered_qty, t_order_date AS order_date,
+               t_requested AS requested_ship_date, t_region AS region, rep_id
+        FROM o_clean""",
+    "missing_required_fields": """
+        SELECT 'orders' AS feed, file_id, line_no, 'order_id' AS column_name FROM o_clean WHERE t_order_id IS NULL
+        UNION ALL SELECT 'orders', file_id, line_no, 'customer_code' FROM o_clean WHERE t_customer_code IS NULL
+        UNION ALL SELECT 'orders', file_id, line_no, 'product_code' FROM o_clean WHERE t_product_code IS NULL
+        UNION ALL SELECT 'fulfillment', file_id, line_no, 'fulfillment_id' FROM f_clean WHERE t_fulfillment_id IS NULL
+        UNION ALL SELECT 'fulfillment', file_id, line_no, 'sku' FROM f_clean WHERE t_sku IS NULL""",
+    "non_integer_fields": """
+        SELECT 'orders' AS feed, file_id, line_no, 'order_id' AS column_name, order_id AS value FROM o_clean
+        WHERE t_order_id IS NOT NULL AND {int_oid} IS NULL
+        UNION ALL SELECT 'orders', file_id, line_no, 'ordered_qty', ordered_qty FROM o_clean WHERE {int_oq} IS NULL
+        UNION ALL SELECT 'fulfillment', file_id, line_no, 'shipped_qty', shipped_qty FROM f_clean
+        WHERE {int_fq} IS NULL""".format(int_oid=_int("t_order_id"), int_oq=_int("t_qty"), int_fq=_int("t_qty")),
+    "non_positive_quantities": """
+        SELECT 'orders' AS feed, file_id, line_no, 'ordered_qty' AS column_name, {int_oq} AS qty FROM o_clean
+        WHERE {int_oq} <= 0
+        UNION ALL SELECT 'fulfillment', file_id, line_no, 'shipped_qty', {int_fq} FROM f_clean
+        WHERE {int_fq} <= 0""".format(int_oq=_int("t_qty"), int_fq=_int("t_qty")),
+    "out_of_domain_values": """
+        SELECT 'orders' AS feed, file_id, line_no, 'region' AS column_name, t_region AS value FROM o_clean
+        WHERE t_region NOT IN ('SOUTH', 'NORTHEAST', 'MIDWEST', 'WEST', 'SOUTHEAST')
+        UNION ALL SELECT 'fulfillment', file_id, line_no, 'carrier', t_carrier FROM f_clean
+        WHERE t_carrier NOT IN ('FedEx', 'UPS')""",
+    "invalid_order_dates": """
+        SELECT file_id, line_no, 'order_date' AS column_name, t_order_date AS value FROM o_clean
+        WHERE t_order_date IS NOT NULL AND {d1} IS NULL
+        UNION ALL SELECT file_id, line_no, 'requested_ship_date', t_requested FROM o_clean
+        WHERE t_requested IS NOT NULL AND {d2} IS NULL""".format(d1=_date("t_order_date"), d2=_date("t_requested")),
+    "duplicate_shipment_warnings": """
+        SELECT fid AS fulfillment_id, count(*) AS occurrences, count(*) - 1 AS warnings,
+               count(DISTINCT (fulfillment_id, order_ref, account_id, sku, shipped_qty, ship_date, carrier,
+                               t_flag, notes)) AS distinct_versions
+        FROM (SELECT *, {fid} AS fid FROM f_checked WHERE rule IS NULL)
+        GROUP BY fid HAVING count(*) > 1""".format(fid=_strip("fulfillment_id")),
+    "parse_order_dates": """
+        SELECT raw_value, {d} AS parsed,
+               CASE WHEN {us} IS NOT NULL THEN 'us' WHEN {iso} IS NOT NULL THEN 'iso' END AS format,
+               count(*) AS lines
+        FROM (SELECT order_date AS raw_value FROM raw_orders
+              UNION ALL SELECT requested_ship_date FROM raw_orders)
+        WHERE raw_value IS NOT NULL GROUP BY raw_value""".format(
+        d=_date("raw_value"),
+        us="CASE WHEN regexp_full_match(raw_value, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+        "THEN try_strptime(raw_value, '%m/%d/%Y') END",
+        iso="CASE WHEN regexp_full_match(raw_value, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+        "THEN try_strptime(raw_value, '%Y-%m-%d') END",
+    ),
+    "late_arriving_shipments": """
+        SELECT file_id, line_no, fid AS fulfillment_id, d AS ship_date, exported_at,
+               CAST(floor((epoch_us(exported_at) - epoch_us(CAST(d AS TIMESTAMP))) / 86400000000.0) AS BIGINT)
+                 AS days_late
+        FROM (SELECT f.file_id, f.line_no, {fid} AS fid,
+                     CASE WHEN regexp_full_match(f.ship_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                          THEN CAST(try_strptime(f.ship_date, '%Y-%m-%d') AS DATE) END AS d,
+                     CAST(ff.exported_at AS TIMESTAMP) AS exported_at
+              FROM f_checked f JOIN feed_files ff USING (file_id) WHERE f.rule IS NULL)
+        WHERE d IS NOT NULL AND exported_at > CAST(d AS TIMESTAMP) + INTERVAL 7 DAY""".format(
+        fid=_strip("f.fulfillment_id")
+    ),
+    "shipment_dedup_losses": """
+        SELECT r.fulfillment_id, r.ship_date, r.shipped_qty, r.notes, k.ship_date AS kept_ship_date,
+               k.shipped_qty AS kept_shipped_qty, k.notes AS kept_notes,
+               coalesce(contains(lower(r.notes), 'partial'), false)
+                 AND NOT coalesce(contains(lower(k.notes), 'partial'), false) AS lost_partial
+        FROM (SELECT *, row_number() OVER (
+                PARTITION BY fulfillment_id
+                ORDER BY ship_date DESC NULLS LAST, order_ref DESC NULLS LAST, account_id DESC NULLS LAST,
+                         sku DESC NULLS LAST, shipped_qty DESC NULLS LAST, carrier DESC NULLS LAST,
+                         delivery_confirmed DESC NULLS LAST, notes DESC NULLS LAST) AS rn
+              FROM raw_fulfillment) r
+        JOIN f_latest k USING (fulfillment_id)
+        WHERE r.rn > 1""",
     "resume_feed_loads": """
         SELECT ff.file_id, ff.feed, coalesce(l.n, 0) AS lines_loaded, coalesce(q.n, 0) AS lines_quarantined
         FROM feed_files ff
@@ -361,6 +437,135 @@ SELECTS = {
 }
 
 
+# Declared data tests, stated once more for the reference statements.
+_NOT_NULL = [
+    ("raw_orders", ["order_id", "customer_code", "product_code", "ordered_qty", "order_date"]),
+    ("raw_fulfillment", ["fulfillment_id", "sku", "shipped_qty"]),
+    ("stg_orders", ["order_id", "customer_code", "product_code", "canonical_sku", "ordered_qty", "order_date", "region"]),
+    ("stg_fulfillment", ["fulfillment_id", "raw_sku", "canonical_sku", "shipped_qty", "ship_date"]),
+    ("match_map", ["match_type"]),
+    ("reconciled_lines", ["match_type", "fill_qty"]),
+    ("mart_fill_rate", ["fill_rate_id", "product_code", "region", "total_ordered_qty", "total_shipped_qty", "fill_rate_pct"]),
+    ("mart_unfulfilled_orders", ["order_id", "qty_at_risk", "customer_code", "product_code", "region"]),
+    ("mart_unmatched_fulfillments", ["fulfillment_id", "sku", "shipped_qty", "volume_at_risk"]),
+]
+_UNIQUE = [
+    ("raw_orders", "order_id"),
+    ("stg_orders", "order_id"),
+    ("stg_fulfillment", "fulfillment_id"),
+    ("mart_fill_rate", "fill_rate_id"),
+    ("mart_unfulfilled_orders", "order_id"),
+    ("mart_unmatched_fulfillments", "fulfillment_id"),
+]
+# Model names under which the checks report each relation.
+_MODEL_NAME = {"match_map": "int_order_match_map", "reconciled_lines": "int_orders_fulfillment_joined"}
+_LABELS = "('direct', 'inferred', 'unmatched_order', 'unmatched_fulfillment')"
+
+
+def _check(check: str, relation: str, column: str, severity: str, observed: str) -> str:
+    name = _MODEL_NAME.get(relation, relation)
+    passed = "observed > 0" if check == "raw_row_count" else "observed = 0"
+    col = f"'{column}'" if column else "CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT '{check}' AS check_name, '{name}' AS relation, {col} AS column_name, "
+        f"'{severity}' AS severity, observed, {passed} AS passed "
+        f"FROM (SELECT CAST(({observed}) AS BIGINT) AS observed)"
+    )
+
+
+_NOT_NULL_SQL = "\nUNION ALL ".join(
+    _check("not_null", rel, c, "error", f"SELECT count(*) FROM {rel} WHERE {c} IS NULL")
+    for rel, cols in _NOT_NULL
+    for c in cols
+)
+_UNIQUE_SQL = "\nUNION ALL ".join(
+    _check(
+        "unique", rel, c, "error",
+        f"SELECT count(*) FROM (SELECT {c} FROM {rel} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)",
+    )
+    for rel, c in _UNIQUE
+)
+_ACCEPTED_SQL = "\nUNION ALL ".join(
+    [
+        _check("accepted_values", "stg_orders", "region", "error",
+               "SELECT count(DISTINCT region) FROM stg_orders WHERE region NOT IN "
+               "('SOUTH', 'NORTHEAST', 'MIDWEST', 'WEST', 'SOUTHEAST', 'UNKNOWN')"),
+        _check("accepted_values", "stg_fulfillment", "carrier", "error",
+               "SELECT count(DISTINCT carrier) FROM stg_fulfillment WHERE carrier NOT IN ('FedEx', 'UPS')"),
+        _check("accepted_values", "match_map", "match_type", "error",
+               f"SELECT count(DISTINCT match_type) FROM match_map WHERE match_type NOT IN {_LABELS}"),
+        _check("accepted_values", "reconciled_lines", "match_type", "error",
+               f"SELECT count(DISTINCT match_type) FROM reconciled_lines WHERE match_type NOT IN {_LABELS}"),
+    ]
+)
+_BOUNDS_SQL = "\nUNION ALL ".join(
+    [
+        _check("no_negative_fill_rate", "mart_fill_rate", "fill_rate_pct", "error",
+               "SELECT count(*) FROM mart_fill_rate WHERE fill_rate_pct < 0"),
+        _check("fill_rate_not_above_one", "mart_fill_rate", "fill_rate_pct", "warn",
+               "SELECT count(*) FROM mart_fill_rate WHERE fill_rate_pct > 1.0"),
+    ]
+)
+_QTY_SQL = _check("qty_at_risk_positive", "mart_unfulfilled_orders", "qty_at_risk", "error",
+                  "SELECT count(*) FROM mart_unfulfilled_orders WHERE qty_at_risk <= 0")
+_RUN_SQL = "\nUNION ALL ".join(
+    [
+        _check("raw_row_count", "raw_orders", None, "error", "SELECT count(*) FROM raw_orders"),
+        _check("raw_row_count", "raw_fulfillment", None, "error", "SELECT count(*) FROM raw_fulfillment"),
+        _check("no_null_key", "stg_orders", "order_id", "error",
+               "SELECT count(*) FROM stg_orders WHERE order_id IS NULL"),
+        _check("no_null_key", "stg_fulfillment", "fulfillment_id", "error",
+               "SELECT count(*) FROM stg_fulfillment WHERE fulfillment_id IS NULL"),
+    ]
+)
+_CONTRACT = [
+    ("raw_orders", [("order_id", "bigint", False), ("customer_code", "string", False),
+                    ("customer_name", "string", True), ("product_code", "string", False),
+                    ("product_description", "string", True), ("ordered_qty", "bigint", False),
+                    ("order_date", "string", False), ("requested_ship_date", "string", True),
+                    ("region", "string", True), ("rep_id", "string", True)]),
+    ("raw_fulfillment", [("fulfillment_id", "string", False), ("order_ref", "string", True),
+                         ("account_id", "string", True), ("sku", "string", False),
+                         ("shipped_qty", "bigint", False), ("ship_date", "string", False),
+                         ("carrier", "string", True), ("delivery_confirmed", "boolean", True),
+                         ("notes", "string", True)]),
+]
+_CONTRACT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{rel}' AS relation, '{c}' AS column_name, '{t}' AS declared_type, {str(n).lower()} AS nullable, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"{str(n).lower()} OR count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {rel}"
+    for rel, cols in _CONTRACT
+    for c, t, n in cols
+)
+SELECTS["not_null_checks"] = _NOT_NULL_SQL
+SELECTS["unique_checks"] = _UNIQUE_SQL
+SELECTS["accepted_values_checks"] = _ACCEPTED_SQL
+SELECTS["fill_rate_bounds_checks"] = _BOUNDS_SQL
+SELECTS["qty_at_risk_check"] = _QTY_SQL
+SELECTS["quality_report"] = "\nUNION ALL ".join([_NOT_NULL_SQL, _UNIQUE_SQL, _ACCEPTED_SQL, _BOUNDS_SQL, _QTY_SQL])
+SELECTS["daily_reconciliation_run"] = SELECTS["quality_report"] + "\nUNION ALL " + _RUN_SQL
+SELECTS["enforce_raw_contract"] = _CONTRACT_SQL
+SELECTS["load_feeds_report"] = """
+    SELECT 'orders' AS feed,
+           (SELECT count(*) FROM feed_files WHERE feed = 'orders') AS files_read,
+           (SELECT count(*) FROM o_checked) AS lines_read,
+           (SELECT count(*) FROM o_checked WHERE rule IS NULL) AS lines_loaded,
+           (SELECT count(*) FROM o_checked WHERE rule IS NOT NULL) AS lines_quarantined,
+           (SELECT count(DISTINCT order_id) FROM raw_orders) AS distinct_keys_loaded,
+           (SELECT count(*) FROM (SELECT order_id FROM raw_orders GROUP BY order_id HAVING count(*) > 1))
+             AS repeated_keys
+    UNION ALL
+    SELECT 'fulfillment',
+           (SELECT count(*) FROM feed_files WHERE feed = 'fulfillment'),
+           (SELECT count(*) FROM f_checked),
+           (SELECT count(*) FROM f_checked WHERE rule IS NULL),
+           (SELECT count(*) FROM f_checked WHERE rule IS NOT NULL),
+           (SELECT count(DISTINCT fulfillment_id) FROM raw_fulfillment),
+           (SELECT count(*) FROM (SELECT fulfillment_id FROM raw_fulfillment GROUP BY fulfillment_id
+                                  HAVING count(*) > 1))"""
+SELECTS["build_reconciliation_models"] = "SELECT * FROM reconciled_lines"
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job ``name``."""
     return f"WITH {MODELS_SQL.strip()}\n{SELECTS[name].strip()}"

@@ -2,12 +2,12 @@
 
 import pytest
 
-from fillwise.plans import checks, feeds, reconcile
+from fillwise.plans import checks, feeds, reconcile, runs
 from fillwise.plans.reference_sql import reference_names, reference_sql
 from tests.compare import assert_same
 
 JOBS = {}
-for module in (feeds, reconcile, checks):
+for module in (feeds, reconcile, checks, runs):
     for name in reference_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
