@@ -22,7 +22,7 @@ from fillwise.functions.dates import (
     strict_iso_date,
 )
 from fillwise.functions.flags import parse_flag
-from fillwise.functions.metrics import cap_ratio, safe_ratio, surrogate_key
+from fillwise.functions.metrics import cap_ratio, default_value, safe_ratio, surrogate_key
 
 __all__ = [
     "blank_to_null",
@@ -40,6 +40,7 @@ __all__ = [
     "strict_iso_date",
     "parse_flag",
     "cap_ratio",
+    "default_value",
     "safe_ratio",
     "surrogate_key",
 ]

@@ -21,6 +21,11 @@ def safe_ratio(num: Column | str, den: Column | str, on_zero: Column | float | N
     return F.when(den == 0, zero).otherwise(ratio)
 
 
+def default_value(c: Column | str, value) -> Column:
+    """``c``, or ``value`` where it is NULL (region UNKNOWN, quantity 0)."""
+    return F.coalesce(_col(c), F.lit(value))
+
+
 def cap_ratio(c: Column | str, limit: float = 1.0) -> Column:
     """Cap a ratio at ``limit``; NULL stays NULL."""
     c = _col(c)

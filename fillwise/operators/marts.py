@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillwise.functions import surrogate_key
+from fillwise.functions import cap_ratio, default_value, safe_ratio, surrogate_key
 from fillwise.operators.matching import (
     INFERRED,
     DIRECT,
@@ -22,16 +22,17 @@ from fillwise.operators.matching import (
 
 def capped_fill_rate(ordered: Column | str, shipped: Column | str, cap: float = 1.0) -> Column:
     """Ratio of summed units, 0.0 when nothing was ordered, capped after summing."""
-    ordered = F.col(ordered) if isinstance(ordered, str) else ordered
-    shipped = F.col(shipped) if isinstance(shipped, str) else shipped
-    return F.when(F.coalesce(ordered, F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        F.least(shipped.cast("double") / ordered.cast("double"), F.lit(cap))
-    )
+    return cap_ratio(safe_ratio(shipped, default_value(ordered, 0), on_zero=0.0), cap)
+
+
+def filter_match_type(lines: DataFrame, types) -> DataFrame:
+    """Rows of the given match classes."""
+    return lines.where(F.col("match_type").isin(*types))
 
 
 def linked_lines(lines: DataFrame) -> DataFrame:
     """Reconciled lines of the direct and inferred classes."""
-    return lines.where(F.col("match_type").isin(*LINKED))
+    return filter_match_type(lines, LINKED)
 
 
 def fill_rate_by_sku_region(lines: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillwise.functions import default_value, safe_ratio
+
 DIRECT = "direct"
 INFERRED = "inferred"
 UNMATCHED_ORDER = "unmatched_order"
@@ -220,14 +222,18 @@ def match_map(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def fill_metrics(lines: DataFrame) -> DataFrame:
-    """Add fill_qty, fill_rate (uncapped; NULL without a positive order) and is_overfilled."""
-    fill_qty = F.coalesce(F.col("shipped_qty"), F.lit(0)).cast("bigint")
+    """Add fill_qty, fill_rate (uncapped; NULL without a positive order) and is_overfilled.
+
+    fill_qty is the shipped quantity or 0; is_overfilled compares shipped
+    with ordered, each NULL read as 0.
+    """
+    fill_qty = default_value("shipped_qty", 0).cast("bigint")
     ordered = F.col("ordered_qty")
     return lines.select(
         *lines.columns,
         fill_qty.alias("fill_qty"),
-        F.when(ordered != 0, fill_qty.cast("double") / ordered.cast("double")).alias("fill_rate"),
-        (fill_qty > F.coalesce(ordered, F.lit(0))).alias("is_overfilled"),
+        safe_ratio(fill_qty, ordered, on_zero=None).alias("fill_rate"),
+        (fill_qty > default_value(ordered, 0)).alias("is_overfilled"),
     )
 
 

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillwise.functions import keyword_flag, normalize_date, normalize_sku, strict_iso_date, strict_long
+from fillwise.functions import (
+    default_value,
+    keyword_flag,
+    normalize_date,
+    normalize_sku,
+    strict_iso_date,
+    strict_long,
+)
 from fillwise.operators.dedup import keep_latest_flagged
 from fillwise.operators.validation import DEFAULT_REGION
 
@@ -26,7 +33,7 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
         "ordered_qty",
         normalize_date("order_date").alias("order_date"),
         normalize_date("requested_ship_date").alias("requested_ship_date"),
-        F.coalesce(F.col("region"), F.lit(DEFAULT_REGION)).alias("region"),
+        default_value("region", DEFAULT_REGION).alias("region"),
         "rep_id",
     )
 

@@ -7,7 +7,6 @@ import pytest
 from fillwise.plans import feeds, runs
 from fillwise.sources import (
     HeaderError,
-    check_feed_headers,
     publish_layers,
     read_fulfillment_csv,
     read_orders_csv,
