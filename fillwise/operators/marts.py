@@ -159,6 +159,36 @@ def fill_rate_by_customer(lines: DataFrame) -> DataFrame:
     )
 
 
+def fill_rate_by_rep(lines: DataFrame) -> DataFrame:
+    """Fill performance per sales representative of the order, like the customer roll-up.
+
+    Orders without a rep are grouped under a NULL rep_id.
+    """
+    linked = F.col("match_type").isin(*LINKED)
+    sums = lines.where(F.col("order_id").isNotNull()).groupBy("rep_id").agg(
+        F.count_distinct("customer_code").alias("customers"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct(
+            F.when(F.col("match_type") == UNMATCHED_ORDER, F.col("order_id"))
+        ).alias("unfulfilled_orders"),
+        F.coalesce(F.sum(F.when(linked, F.col("ordered_qty"))), F.lit(0))
+        .cast("bigint")
+        .alias("total_ordered_qty"),
+        F.coalesce(F.sum(F.when(linked, F.col("fill_qty"))), F.lit(0))
+        .cast("bigint")
+        .alias("total_shipped_qty"),
+    )
+    return sums.select(
+        "rep_id",
+        "customers",
+        "orders",
+        "unfulfilled_orders",
+        "total_ordered_qty",
+        "total_shipped_qty",
+        capped_fill_rate("total_ordered_qty", "total_shipped_qty").alias("fill_rate_pct"),
+    )
+
+
 def backlog_by_sku_region(unfulfilled: DataFrame) -> DataFrame:
     """Quantity at risk of unfulfilled orders by canonical product and region."""
     return unfulfilled.groupBy("canonical_sku", "region").agg(

@@ -151,6 +151,11 @@ def fill_rate_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fill_rate_by_customer(Models.read(spark, data_dir).lines)
 
 
+def fill_rate_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill rate, customers and never-shipped orders per sales representative."""
+    return marts.fill_rate_by_rep(Models.read(spark, data_dir).lines)
+
+
 def backlog_by_sku_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfulfilled quantity at risk by canonical product and region."""
     return marts.backlog_by_sku_region(Models.read(spark, data_dir).unfulfilled)

@@ -257,6 +257,19 @@ SELECTS = {
                                / sum(CASE WHEN match_type IN ('direct', 'inferred') THEN ordered_qty END), 1.0)
                END AS fill_rate_pct
         FROM reconciled_lines WHERE customer_code IS NOT NULL GROUP BY customer_code""",
+    "fill_rate_by_rep": """
+        SELECT rep_id, count(DISTINCT customer_code) AS customers, count(DISTINCT order_id) AS orders,
+               count(DISTINCT CASE WHEN match_type = 'unmatched_order' THEN order_id END) AS unfulfilled_orders,
+               CAST(coalesce(sum(CASE WHEN match_type IN ('direct', 'inferred') THEN ordered_qty END), 0) AS BIGINT)
+                 AS total_ordered_qty,
+               CAST(coalesce(sum(CASE WHEN match_type IN ('direct', 'inferred') THEN fill_qty END), 0) AS BIGINT)
+                 AS total_shipped_qty,
+               CASE WHEN coalesce(sum(CASE WHEN match_type IN ('direct', 'inferred') THEN ordered_qty END), 0) = 0
+                    THEN 0.0
+                    ELSE least(CAST(sum(CASE WHEN match_type IN ('direct', 'inferred') THEN fill_qty END) AS DOUBLE)
+                               / sum(CASE WHEN match_type IN ('direct', 'inferred') THEN ordered_qty END), 1.0)
+               END AS fill_rate_pct
+        FROM reconciled_lines WHERE order_id IS NOT NULL GROUP BY rep_id""",
     "backlog_by_sku_region": """
         SELECT canonical_sku, region, count(*) AS rows, count(DISTINCT order_id) AS orders,
                CAST(sum(qty_at_risk) AS BIGINT) AS qty_at_risk, min(order_date) AS oldest_order_date
