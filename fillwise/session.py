@@ -17,17 +17,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "fillwise", master: str | None = None, **conf: str) -> SparkSession:
+def build_session(
+    app_name: str = "fillwise", master: str | None = None, conf: dict[str, str] | None = None
+) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF`, overridden by ``conf``.
 
-    Keys in ``conf`` use underscores for dots, e.g.
-    ``spark_sql_shuffle_partitions="4000"``. On a cluster also set
-    ``spark.checkpoint.dir`` to shared storage.
+    On a cluster also set ``spark.checkpoint.dir`` to shared storage, and
+    size ``spark.sql.shuffle.partitions`` to the data (adaptive execution
+    coalesces partitions that turn out small).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = {**RECOMMENDED_CONF, **{k.replace("_", "."): v for k, v in conf.items()}}
+    settings = {**RECOMMENDED_CONF, **(conf or {})}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
