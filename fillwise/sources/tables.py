@@ -101,7 +101,9 @@ def publish_layers(
             if spark.catalog.tableExists(f"{namespace}.{name}"):
                 table = spark.catalog.getTable(f"{namespace}.{name}")
                 if table.tableType != "VIEW":
-                    spark.sql(f"DROP TABLE {qualified}")
+                    raise ValueError(
+                        f"{namespace}.{name} is a durable table; publish it with durable=True"
+                    )
             spark.sql(
                 f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{path}`"
             )
