@@ -136,3 +136,18 @@ def test_repeated_order_rows_multiply_lines(spark, tmp_path):
     assert sorted(lines) == ["direct"] * 4 + ["inferred"] * 4 + ["unmatched_order"] * 4
     (c,) = reconcile.shipped_qty_conservation(spark, data).collect()
     assert c["surplus"] == 6 and not c["balanced"]
+
+
+def test_staging_fails_on_a_surviving_ship_date_that_is_not_a_date(spark, tmp_path):
+    shipments = [
+        ship("F-0001", "1", "AB1", 1, "2025-01-05"),
+        ship("F-0002", "1", "AB1", 1, "01/05/2025"),
+    ]
+    data = write_exports(spark, str(tmp_path), [order_line(order_id="1")], shipments)
+    with pytest.raises(Exception, match="ship_date is not a YYYY-M-D date: 01/05/2025"):
+        reconcile.stage_shipments(spark, data).collect()
+    # An older, discarded version of a shipment does not fail the job.
+    shipments = [ship("F-0001", "1", "AB1", 1, "2025-01-05"), ship("F-0001", "1", "AB1", 1, "01/05/2025")]
+    data = write_exports(spark, str(tmp_path), [order_line(order_id="1")], shipments)
+    (row,) = reconcile.stage_shipments(spark, data).collect()
+    assert str(row["ship_date"]) == "2025-01-05"
