@@ -10,7 +10,7 @@ is computed as one classification per shipment (:func:`shipment_links`)
 rather than as joins followed by anti-joins:
 
 * orders are first reduced to one row per order_id with its row count, so
-  the reference join is unique on the order side;
+  the join on order_ref is unique on the order side;
 * open orders are reduced to one row per canonical SKU (distinct open order
   count, the order id when it is the only one, and its row count) before the
   SKU join, so a popular SKU never pairs every shipment with every order;
