@@ -295,15 +295,18 @@ SELECTS = {
                      CAST(sum(fill_qty) AS BIGINT) AS shipped_qty
               FROM reconciled_lines GROUP BY match_type) l USING (match_type)""",
     "split_shipment_orders": """
-        SELECT m.order_id, count(DISTINCT m.fulfillment_id) AS shipments,
-               count(DISTINCT CASE WHEN m.match_type = 'direct' THEN m.fulfillment_id END) AS direct_shipments,
-               count(DISTINCT CASE WHEN m.match_type = 'inferred' THEN m.fulfillment_id END) AS inferred_shipments,
-               (SELECT max(ordered_qty) FROM stg_orders o WHERE o.order_id = m.order_id) AS ordered_qty,
-               (SELECT CAST(sum(shipped_qty) AS BIGINT) FROM stg_fulfillment f WHERE f.fulfillment_id IN
-                  (SELECT fulfillment_id FROM match_map x WHERE x.order_id = m.order_id
-                     AND x.match_type IN ('direct', 'inferred'))) AS shipped_qty
-        FROM match_map m WHERE m.match_type IN ('direct', 'inferred')
-        GROUP BY m.order_id HAVING count(DISTINCT m.fulfillment_id) >= 2""",
+        SELECT p.order_id, p.shipments, p.direct_shipments, p.inferred_shipments, o.ordered_qty, s.shipped_qty
+        FROM (SELECT order_id, count(DISTINCT fulfillment_id) AS shipments,
+                     count(DISTINCT CASE WHEN match_type = 'direct' THEN fulfillment_id END) AS direct_shipments,
+                     count(DISTINCT CASE WHEN match_type = 'inferred' THEN fulfillment_id END) AS inferred_shipments
+              FROM match_map WHERE match_type IN ('direct', 'inferred')
+              GROUP BY order_id HAVING count(DISTINCT fulfillment_id) >= 2) p
+        JOIN (SELECT order_id, max(ordered_qty) AS ordered_qty FROM stg_orders GROUP BY order_id) o USING (order_id)
+        JOIN (SELECT l.order_id, CAST(sum(f.shipped_qty) AS BIGINT) AS shipped_qty
+              FROM (SELECT DISTINCT order_id, fulfillment_id FROM match_map
+                    WHERE match_type IN ('direct', 'inferred')) l
+              JOIN stg_fulfillment f USING (fulfillment_id)
+              GROUP BY l.order_id) s USING (order_id)""",
     "unmatched_shipment_reasons": """
         SELECT f.fulfillment_id, f.canonical_sku,
                CASE WHEN f.order_ref IS NOT NULL THEN 'dangling_reference'

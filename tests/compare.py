@@ -36,6 +36,8 @@ def spark_rows(df) -> Counter:
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # A statement that would spill more than this is a bug in the statement.
+    con.execute("SET max_temp_directory_size = '2GB'")
     for t in ("order_export", "shipment_export", "feed_files"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.sql(sql)
