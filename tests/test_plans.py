@@ -48,3 +48,15 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<file_id:bigint,line_no:bigint,fulfillment_id:string>" in plan or (
         "notes" not in plan.split("ReadSchema")[1].split("\n")[0]
     )
+
+
+def test_file_filter_of_incremental_loads_reaches_the_scan(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from fillwise.operators.validation import check_order_lines
+    from fillwise.plans.models import Feeds
+
+    feeds = Feeds.read(spark, sf_small)
+    lines = feeds.order_lines.where(F.col("file_id").isin([1, 2]))
+    plan = plan_of(check_order_lines(lines).where(F.col("rule").isNull()))
+    assert "PushedFilters: [In(file_id" in plan or "PushedFilters: [IsNotNull(file_id), In(file_id" in plan
