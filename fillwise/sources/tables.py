@@ -26,7 +26,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         # own folder, registered as the checkpoint directory for the session.
         base = tempfile.mkdtemp(prefix="fillwise-")
         spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/fillwise/{name}-{uuid.uuid4().hex}"
 
 
