@@ -24,7 +24,7 @@ from fillwise.operators import marts, matching, quality
 from fillwise.operators.validation import reject_if_any
 from fillwise.plans.models import Feeds, Models
 from fillwise.sources.tables import publish_layers as publish
-from fillwise.sources.tables import read_table, replace_table, scratch_dir
+from fillwise.sources.tables import cut_lineage, read_table, replace_table, scratch_dir
 
 FEED_NAMES = ("orders", "fulfillment")
 KEYS = {"orders": "order_id", "fulfillment": "fulfillment_id"}
@@ -261,8 +261,12 @@ def daily_reconciliation_run(
 def publish_layers(
     spark: SparkSession, data_dir: str, durable: bool = False, location: str | None = None
 ) -> DataFrame:
-    """Publish the staged relations and marts under ``staging`` and ``marts``."""
-    models = Models.read(spark, data_dir)
+    """Publish the staged relations and marts under ``staging`` and ``marts``.
+
+    The five relations share their upstream layers, which are checkpointed
+    once rather than recomputed for each written relation.
+    """
+    models = Models.read(spark, data_dir, cut=cut_lineage)
     relations = models.relations()
     chosen = {PUBLISHED[name]: relations[name] for name in PUBLISHED}
     return publish(spark, chosen, durable=durable, location=location)
