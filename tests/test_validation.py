@@ -167,3 +167,26 @@ def test_raw_contract(spark, tmp_path):
         enforce_contract(
             raw.withColumn("ordered_qty", raw.ordered_qty.cast("string")), "raw_orders", RAW_ORDERS_CONTRACT
         )
+
+
+def test_loading_one_feed_leaves_the_other_raw_table_unchanged(spark, tmp_path):
+    first = write_exports(spark, str(tmp_path), [order_line()], [shipment_line(), shipment_line(fulfillment_id="F-2002")])
+    wh = str(tmp_path / "wh")
+    runs.load_feeds_report(spark, first, wh)
+    second = write_exports(spark, str(tmp_path), [order_line(), order_line(order_id="1002")], [shipment_line()])
+    (row,) = runs.load_feeds_report(spark, second, wh, feeds=("orders",)).collect()
+    assert row["feed"] == "orders" and row["lines_loaded"] == 2
+    assert spark.read.parquet(f"{wh}/raw/orders").count() == 2
+    assert spark.read.parquet(f"{wh}/raw/fulfillment").count() == 2
+    with pytest.raises(ValueError, match="non-empty subset"):
+        runs.load_feeds_report(spark, second, wh, feeds=("invoices",))
+
+
+def test_fulfillment_id_digits_is_a_parameter(spark, tmp_path):
+    from fillwise.operators.audits import malformed_fulfillment_ids
+
+    lines = spark.createDataFrame(
+        [(1, 1, "F-123"), (1, 2, "F-1234"), (1, 3, "F-12345")], "file_id bigint, line_no bigint, fulfillment_id string"
+    )
+    assert [r["line_no"] for r in malformed_fulfillment_ids(lines).collect()] == [1]
+    assert sorted(r["line_no"] for r in malformed_fulfillment_ids(lines, min_digits=5).collect()) == [1, 2]
