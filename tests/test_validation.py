@@ -190,3 +190,24 @@ def test_fulfillment_id_digits_is_a_parameter(spark, tmp_path):
     )
     assert [r["line_no"] for r in malformed_fulfillment_ids(lines).collect()] == [1]
     assert sorted(r["line_no"] for r in malformed_fulfillment_ids(lines, min_digits=5).collect()) == [1, 2]
+
+
+def test_late_arriving_lines_and_lateness_parameter(spark, tmp_path):
+    import datetime as dt
+
+    from fillwise.sources.exports import FULFILLMENT_COLUMNS, ORDER_COLUMNS
+
+    files = [
+        (1, "orders", "o.csv", dt.datetime(2025, 1, 1, 6), list(ORDER_COLUMNS)),
+        (2, "fulfillment", "f.csv", dt.datetime(2025, 1, 20, 6, 30), list(FULFILLMENT_COLUMNS)),
+    ]
+    shipments = [
+        shipment_line(fulfillment_id="F-0001", ship_date="2025-01-10"),
+        shipment_line(fulfillment_id=" F-0002", ship_date="2025-1-14"),
+        shipment_line(fulfillment_id="F-0003", ship_date="01/05/2025"),
+    ]
+    data = write_exports(spark, str(tmp_path), [order_line()], shipments, files)
+    late = {r["fulfillment_id"]: r["days_late"] for r in feeds.late_arriving_shipments(spark, data).collect()}
+    assert late == {"F-0001": 10}
+    late5 = {r["fulfillment_id"]: r["days_late"] for r in feeds.late_arriving_shipments(spark, data, 5).collect()}
+    assert late5 == {"F-0001": 10, "F-0002": 6}
