@@ -144,7 +144,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Runs are counted over every labelled document of the counting folds.
     Where one class has no labelled document, every text scores near 0.
     """
-    known = training_labels(labels, "toxic", FOLDS, HELD_OUT)
+    # Labels grow with the collection, so they are never shipped whole to every task.
+    known = training_labels(labels, "toxic", FOLDS, HELD_OUT).hint("merge")
     texts = docs.select("doc_id", "text")
     counting = texts.join(known.where(F.col("fold") != CALIBRATION), "doc_id").select("text", "label")
     rows = (
@@ -169,6 +170,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         known.where(F.col("fold") == CALIBRATION)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(CALIBRATION_ROWS)
+        .hint("merge")
     )
     rows = (
         texts.join(sample, "doc_id")
