@@ -33,7 +33,7 @@ from fillwise.llm.texts import slices
 DROPOUT = 0.1
 #: Documents fall into so many variants; those of one variant segment a word alike.
 VARIANTS = 2
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: A task forgets its segmented words when it has more than these.
 KNOWN_WORDS = 600_000
 #: Longer words take the heap.
@@ -123,7 +123,7 @@ class PieceModel:
         self.table[_slot(self.pairs)] = np.arange(len(self.pairs))
         self.known: dict[tuple, _KnownWords] = {}
 
-    def _candidates(self, left, right, key, begin, middle, end, limit: int) -> np.ndarray:
+    def _candidates(self, left, right, keys, word, begin, middle, end, limit: int) -> np.ndarray:
         """Rank and place of each merge as one number; _NEVER where there is none or it is skipped."""
         best = np.full(len(left), _NEVER)
         slot = np.where((left >= 0) & (right >= 0), left * self.size + right, 0)
@@ -136,7 +136,7 @@ class PieceModel:
         found = np.flatnonzero(at >= 0)
         if limit:
             places = (x[found].astype(np.uint64) for x in (begin, middle, end))
-            found = found[_draw(key[found], *places) >= np.uint64(limit)]
+            found = found[_draw(keys[word[found]], *places) >= np.uint64(limit)]
         best[found] = (self.ranks[at[found]] << 32) + begin[found]
         return best
 
@@ -147,42 +147,44 @@ class PieceModel:
         is below ``limit``.
         """
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        length = np.array([len(w) for w in words], np.int64)
-        word = np.repeat(np.arange(len(words)), length)
-        begin = np.arange(len(codes)) - np.repeat(np.cumsum(length) - length, length)
+        length = np.array([len(w) for w in words], np.int32)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), length)
+        begin = np.arange(len(codes), dtype=np.int32) - np.repeat(np.cumsum(length, dtype=np.int32) - length, length)
         symbol, end = self.symbol[codes], begin + 1
-        key = keys[word]
-        done: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            own = word[left]
+            best = self._candidates(
+                symbol[left], symbol[right], keys, own, begin[left], begin[right], end[right], limit
+            )
+            best[own != word[right]] = _NEVER
+            return best
+
         best = np.full(len(symbol), _NEVER)
-        if len(symbol) > 1:
-            best[:-1] = self._candidates(symbol[:-1], symbol[1:], key[:-1], begin[:-1], begin[1:], end[1:], limit)
-            best[:-1][word[:-1] != word[1:]] = _NEVER
+        every = np.arange(len(symbol) - 1)
+        best[:-1] = candidates(every, every + 1)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbol):
             opens = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.minimum.reduceat(best, opens)
-            lowest = np.repeat(lowest, np.diff(np.append(opens, len(word))))
+            sizes = np.diff(np.append(opens, len(word)))
             over = lowest == _NEVER
-            if over.any():
-                done.append((word[over], symbol[over]))
-                symbol, word, begin, end, key, best, lowest = (
-                    x[~over] for x in (symbol, word, begin, end, key, best, lowest)
-                )
-            if not len(symbol):
-                break
-            at = np.flatnonzero(best == lowest)  # one in each word
+            if 3 * over.sum() >= len(over):  # put finished words aside when there are many
+                ended = np.repeat(over, sizes)
+                done.append((word[ended], symbol[ended]))
+                symbol, word, begin, end, best = (x[~ended] for x in (symbol, word, begin, end, best))
+                lowest, sizes = lowest[~over], sizes[~over]
+            lowest[lowest == _NEVER] = -1
+            at = np.flatnonzero(best == np.repeat(lowest, sizes))  # one in each unfinished word
             symbol[at] = self.merged[best[at] >> 32]
             end[at] = end[at + 1]
             keep = np.ones(len(symbol), bool)
             keep[at + 1] = False
             at -= np.arange(len(at))  # places after the merged symbols go
-            symbol, word, begin, end, key, best = (x[keep] for x in (symbol, word, begin, end, key, best))
-            for left in (at, at[at > 0] - 1):
-                right = np.minimum(left + 1, len(symbol) - 1)
-                new = self._candidates(
-                    symbol[left], symbol[right], key[left], begin[left], begin[right], end[right], limit
-                )
-                new[(right == left) | (word[left] != word[right])] = _NEVER
-                best[left] = new
+            symbol, word, begin, end, best = (x[keep] for x in (symbol, word, begin, end, best))
+            for left in (at[at > 0] - 1, at[at < len(symbol) - 1]):
+                best[left] = candidates(left, left + 1)
+            best[-1:] = _NEVER
         if not done:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         owner, symbols = (np.concatenate(x) for x in zip(*done))
