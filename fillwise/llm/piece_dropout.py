@@ -18,14 +18,15 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from fillwise.llm.texts import slices
@@ -35,7 +36,7 @@ DROPOUT = 0.1
 VARIANTS = 2
 SLICE_BYTES = 1 << 20
 #: A task forgets its segmented words when it has more than these.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 #: Longer words take the heap.
 LONG_WORD = 200
 
@@ -313,13 +314,29 @@ def decode(pieces: Column, model: bytes) -> Column:
     return text(pieces)
 
 
-def encoded_documents(docs: DataFrame, model: bytes, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
+def encoded_documents(
+    docs: DataFrame, model: bytes, seed: int = 0, dropout: float = DROPOUT, variants: int = VARIANTS
+) -> DataFrame:
     """doc_id, pieces, n_pieces, and whether decoding the pieces restores the text, for every document.
 
-    A null text has no pieces and is restored as the empty text.
+    A null text has no pieces and is restored as the empty text. Pieces leave
+    the task in small batches, as they take more room than their texts.
     """
-    pieces = docs.select("doc_id", "text", encode(F.col("text"), model, seed, dropout).alias("pieces"))
-    restored = decode(F.col("pieces"), model) == F.coalesce("text", F.lit(""))
-    return pieces.select(
-        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), restored.alias("restored")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = _loaded(model)
+        for batch in batches:
+            ids, texts = batch.columns
+            for part in slices(texts, SLICE_BYTES):
+                own = [t or "" for t in texts[part].to_pylist()]
+                pieces = loaded.encode(own, seed, dropout, variants)
+                restored = [a == b for a, b in zip(loaded.decode(pieces.to_pylist()), own)]
+                yield pa.RecordBatch.from_arrays(
+                    [ids[part], pieces, pc.list_value_length(pieces), pa.array(restored)],
+                    names=["doc_id", "pieces", "n_pieces", "restored"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        rows, f"doc_id {kind}, pieces array<int>, n_pieces int, restored boolean"
     )
