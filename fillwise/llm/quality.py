@@ -147,9 +147,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         .toArrow()
     )
     from_trusted = rows["trusted"].to_numpy() == 1
-    x = np.array(rows["features"].to_pylist(), float).reshape(len(from_trusted), -1)
     if not from_trusted.any() or from_trusted.all():
         return QualityModel(np.zeros(_KINDS**2 + 2), 0.5)
+    x = np.array(rows["features"].to_pylist(), float)
     positive, unlabelled = x[from_trusted], x[~from_trusted]
     # A first classifier that tells the samples apart ranks texts for the estimate.
     ranking = fit_unlabelled(positive, unlabelled, 0.5, STEPS // 2)
