@@ -82,8 +82,11 @@ def order_keys(orders: DataFrame) -> DataFrame:
 
 def direct_order_ids(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """order_ids named by at least one staged shipment's order_ref."""
-    refs = shipments.where(F.col("order_ref").isNotNull()).select(
-        F.col("order_ref").alias("order_id")
+    # Distinct, since the right side of a semi join cannot be split where one order is named often.
+    refs = (
+        shipments.where(F.col("order_ref").isNotNull())
+        .select(F.col("order_ref").alias("order_id"))
+        .distinct()
     )
     return order_keys(orders).join(refs, "order_id", "left_semi").select("order_id")
 
@@ -110,16 +113,14 @@ def open_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def sku_candidates(open_rows: DataFrame) -> DataFrame:
     """Per canonical SKU among open orders: distinct order count, the only
-    order_id when there is exactly one, and its open row count."""
+    order_id when there is exactly one."""
     return open_rows.groupBy("canonical_sku").agg(
         F.count_distinct("order_id").alias("candidates"),
         F.min("order_id").alias("_min_order_id"),
-        F.count(F.lit(1)).alias("open_rows"),
     ).select(
         "canonical_sku",
         "candidates",
         F.when(F.col("candidates") == 1, F.col("_min_order_id")).alias("only_order_id"),
-        "open_rows",
     )
 
 
@@ -165,7 +166,9 @@ def shipment_links(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         F.col("_rows").isNotNull().alias("order_known"),
         F.lit(None).cast("bigint").alias("candidates"),
     )
-    per_sku = sku_candidates(open_orders(orders, shipments))
+    # An order may have rows of several SKUs; a link counts all of them.
+    rows_of = order_keys(orders).withColumnRenamed("order_id", "only_order_id")
+    per_sku = sku_candidates(open_orders(orders, shipments)).join(rows_of, "only_order_id", "left")
     unreferenced = shipments.where(F.col("order_ref").isNull()).join(
         per_sku, "canonical_sku", "left"
     )
@@ -174,7 +177,7 @@ def shipment_links(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         *shipments.columns,
         F.when(single, F.lit(INFERRED)).otherwise(F.lit(UNMATCHED_FULFILLMENT)).alias("match_type"),
         F.when(single, F.col("only_order_id")).alias("link_order_id"),
-        F.when(single, F.col("open_rows")).alias("map_rows"),
+        F.when(single, F.col("order_rows")).alias("map_rows"),
         F.lit(None).cast("boolean").alias("order_known"),
         F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint").alias("candidates"),
     )

@@ -161,7 +161,7 @@ inferred_matches AS (
   SELECT o.order_id, f.fulfillment_id, 'inferred' AS match_type
   FROM stg_fulfillment f
   JOIN inference_candidates c ON c.fulfillment_id = f.fulfillment_id AND c.candidates = 1
-  JOIN open_orders o ON o.canonical_sku = f.canonical_sku
+  JOIN open_orders o ON o.order_id = c.only_order_id
 ),
 match_map AS (
   SELECT * FROM direct_matches

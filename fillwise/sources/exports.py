@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillwise.operators.joins import broadcast_if_small
 
 # Declared columns of the orders feed, in file order.
 ORDER_COLUMNS = (
@@ -55,9 +54,6 @@ FEEDS = {
     "fulfillment": (FULFILLMENT_COLUMNS, FULFILLMENT_OPTIONAL),
 }
 
-# How many offending file names an error message lists.
-NAMES_IN_MESSAGE = 10
-
 
 class HeaderError(ValueError):
     """A delivered file lacks a required column of its feed."""
@@ -73,7 +69,7 @@ class ExportTables:
     _audit: dict | None = None
 
     def header_audit(self) -> dict:
-        """Per feed: names of files missing a required column (a few), and how
+        """Per feed: names of the files missing a required column, and how
         many files lack an optional column. One small aggregate, run once."""
         if self._audit is None:
             self._audit = audit_headers(self.feed_files)
@@ -83,25 +79,12 @@ class ExportTables:
     def read(cls, spark: SparkSession, data_dir: str) -> "ExportTables":
         base = data_dir.rstrip("/")
         return cls(
-            order_export=spread(spark.read.parquet(f"{base}/order_export.parquet")),
-            shipment_export=spread(spark.read.parquet(f"{base}/shipment_export.parquet")),
+            order_export=spark.read.parquet(f"{base}/order_export.parquet"),
+            shipment_export=spark.read.parquet(f"{base}/shipment_export.parquet"),
             feed_files=spark.read.parquet(f"{base}/feed_files.parquet"),
         )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over the session's cores when the scan yields fewer splits.
-
-    Per-line cleaning and rule checks are CPU work with no shuffle; a table
-    stored as a few large row groups would otherwise run them in a few
-    tasks. A scan of many files already has enough splits and is left as is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _text_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
@@ -134,8 +117,8 @@ def check_feed_headers(feed_files: DataFrame) -> DataFrame:
 
 
 def audit_headers(feed_files: DataFrame) -> dict:
-    """For each feed: (names of files with a missing required column, at most a
-    few; count of files lacking an optional column). One aggregate over the
+    """For each feed: (names of all files with a missing required column;
+    count of files lacking an optional column). One aggregate over the
     file list, one row per feed to the driver."""
     checked = check_feed_headers(feed_files).join(
         feed_files.select("file_id", "file_name", "header"), "file_id"
@@ -145,11 +128,7 @@ def audit_headers(feed_files: DataFrame) -> dict:
         optional, lambda c: F.array_contains(F.col("header"), c)
     )
     rows = checked.groupBy("feed").agg(
-        F.slice(
-            F.array_sort(F.collect_set(F.when(~F.col("accepted"), F.col("file_name")))),
-            1,
-            NAMES_IN_MESSAGE,
-        ).alias("names"),
+        F.array_sort(F.collect_set(F.when(~F.col("accepted"), F.col("file_name")))).alias("names"),
         F.count_if(lacks_optional).alias("lacking"),
     ).collect()
     audit = {feed: ([], 0) for feed in FEEDS}
@@ -187,8 +166,7 @@ def scan_shipment_export(exports: ExportTables) -> DataFrame:
     lines = exports.shipment_export.select("file_id", "line_no", *FULFILLMENT_COLUMNS)
     if lacking == 0:
         return lines
-    # Files without the optional column: a per-file list, small next to the
-    # lines, broadcast when its size is within bounds.
+    # Files without the optional column: a per-file list, small next to the lines.
     without = (
         feed_files.where(
             (F.col("feed") == "fulfillment")
@@ -196,7 +174,7 @@ def scan_shipment_export(exports: ExportTables) -> DataFrame:
         )
         .select("file_id", F.lit(True).alias("_no_flag_column"))
     )
-    joined = lines.join(broadcast_if_small(without, known_rows=lacking), "file_id", "left")
+    joined = lines.join(without, "file_id", "left")
     return joined.select(
         "file_id",
         "line_no",

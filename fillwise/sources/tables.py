@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,26 +46,62 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions of the table at ``path``, and whether each was written to its end."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return {}
+    names = [f.getPath().getName() for f in store.listStatus(folder)]
+    child = spark._jvm.org.apache.hadoop.fs.Path
+    return {
+        int(n.removeprefix("version=")): store.exists(child(f"{path}/{n}/_SUCCESS"))
+        for n in names
+        if n.startswith("version=")
+    }
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of the table at ``path``."""
+    complete = [v for v, done in _versions(spark, path).items() if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return f"{path}/version={max(complete)}"
+
+
 def replace_table(df: DataFrame, path: str, partitions: int | None = None) -> int:
-    """Write ``df`` as Parquet at ``path``, replacing what was there; return its row count.
+    """Write ``df`` as the next version of the table at ``path``; return its row count.
 
-    The count comes from an observation on the same write, so the data is
-    read once. Callers validate before calling, so a rejected feed never
-    reaches this point and the previous table stays.
+    Readers see it when it is complete. A write that fails leaves the version
+    before it in place. Earlier versions are kept. The count comes from an
+    observation on the same write, so the data is read once.
     """
-    from pyspark.sql import Observation
-
     obs = Observation("rows_written")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partitions is not None:
         out = out.repartition(partitions)
-    out.write.mode("overwrite").parquet(path)
+    version = max(_versions(df.sparkSession, path), default=0) + 1
+    out.write.parquet(f"{path}/version={version}")
     return int(obs.get["rows"])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`replace_table`."""
-    return spark.read.parquet(path)
+    """Read the newest complete version written by :func:`replace_table`."""
+    return spark.read.parquet(current_version(spark, path))
+
+
+def _make_way(spark: SparkSession, namespace: str, name: str) -> None:
+    """Free a name of the catalog, whatever kind of relation has it, without deleting data."""
+    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+        return
+    kind = spark.catalog.getTable(f"{namespace}.{name}").tableType
+    qualified = f"`{namespace}`.`{name}`"
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {qualified}")
+    elif kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {qualified}")  # its files stay
+    else:
+        spark.sql(f"ALTER TABLE {qualified} RENAME TO `{namespace}`.`{name}_{uuid.uuid4().hex}`")
 
 
 def publish_layers(
@@ -76,36 +112,30 @@ def publish_layers(
 ) -> DataFrame:
     """Publish relations under layer namespaces such as ``staging`` and ``marts``.
 
-    ``relations`` maps ``(namespace, name)`` to a DataFrame. Namespaces are
-    created when absent and earlier versions are replaced. With ``durable``
-    the relations become managed tables of the catalog. Otherwise each is
-    written under ``location`` (a fresh scratch folder by default) and
-    exposed as a view over those files in the session's catalog.
+    ``relations`` maps ``(namespace, name)`` to a DataFrame. Each is written
+    as a new version under ``location``, and only then takes its name from an
+    earlier relation. With ``durable`` it becomes a table of the catalog and
+    ``location`` defaults to a folder of the warehouse; otherwise it becomes a
+    view and ``location`` defaults to a new scratch folder.
 
     Returns one row per published relation with the rows readable under its
     name after publishing.
     """
-    if not durable and location is None:
-        location = scratch_dir(spark, "published")
+    if location is None and durable:
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published"
+    location = location or scratch_dir(spark, "published")
     counts = []
     for (namespace, name), df in relations.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
         qualified = f"`{namespace}`.`{name}`"
+        path = f"{location.rstrip('/')}/{namespace}/{name}"
+        replace_table(df, path)
+        _make_way(spark, namespace, name)
+        files = current_version(spark, path)
         if durable:
-            spark.sql(f"DROP VIEW IF EXISTS {qualified}")
-            df.write.mode("overwrite").saveAsTable(f"{namespace}.{name}")
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{files}'")
         else:
-            path = f"{location.rstrip('/')}/{namespace}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            if spark.catalog.tableExists(f"{namespace}.{name}"):
-                table = spark.catalog.getTable(f"{namespace}.{name}")
-                if table.tableType != "VIEW":
-                    raise ValueError(
-                        f"{namespace}.{name} is a durable table; publish it with durable=True"
-                    )
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{path}`"
-            )
+            spark.sql(f"CREATE VIEW {qualified} AS SELECT * FROM parquet.`{files}`")
         counts.append((namespace, name, spark.table(qualified).count()))
     return spark.createDataFrame(
         counts, "namespace string, relation string, row_count bigint"

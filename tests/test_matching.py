@@ -151,3 +151,10 @@ def test_staging_fails_on_a_surviving_ship_date_that_is_not_a_date(spark, tmp_pa
     data = write_exports(spark, str(tmp_path), [order_line(order_id="1")], shipments)
     (row,) = reconcile.stage_shipments(spark, data).collect()
     assert str(row["ship_date"]) == "2025-01-05"
+
+
+def test_inference_counts_every_row_of_an_order(spark, tmp_path):
+    """Order 5 is open and has a row of each of two products; a shipment of one links to both rows."""
+    orders = [order_line(order_id="5", product_code="AA-1"), order_line(order_id="5", product_code="BB-1")]
+    data = write_exports(spark, str(tmp_path), orders, [ship("F-0001", None, "AA1", 5, "2025-03-01")])
+    assert [tuple(r) for r in reconcile.inferred_matches(spark, data).collect()] == [(5, "F-0001", "inferred")] * 2

@@ -10,6 +10,8 @@ from fillwise.sources import (
     publish_layers,
     read_fulfillment_csv,
     read_orders_csv,
+    read_table,
+    replace_table,
 )
 from fillwise.sources.exports import FULFILLMENT_COLUMNS, ORDER_COLUMNS
 from tests.builders import order_line, shipment_line, write_exports
@@ -84,10 +86,10 @@ def test_publish_layers_replaces_and_counts(spark, tmp_path):
 def test_daily_run_reports_55_checks_and_rerun_changes_nothing(spark, tmp_path, sf_small):
     wh = str(tmp_path / "wh")
     first = spark_rows(runs.daily_reconciliation_run(spark, sf_small, wh))
-    raw = spark_rows(spark.read.parquet(f"{wh}/raw/fulfillment"))
+    raw = spark_rows(read_table(spark, f"{wh}/raw/fulfillment"))
     again = runs.daily_reconciliation_run(spark, sf_small, wh)
     assert spark_rows(again) == first and sum(first.values()) == 55
-    assert spark_rows(spark.read.parquet(f"{wh}/raw/fulfillment")) == raw
+    assert spark_rows(read_table(spark, f"{wh}/raw/fulfillment")) == raw
     checks = {(r["check_name"], r["relation"], r["column_name"]): r for r in again.collect()}
     assert checks[("raw_row_count", "raw_orders", None)]["passed"]
     assert checks[("fill_rate_not_above_one", "mart_fill_rate", "fill_rate_pct")]["severity"] == "warn"
@@ -100,3 +102,27 @@ def test_build_withholds_relations_below_a_failed_test(spark, tmp_path):
     spark.sql("DROP VIEW IF EXISTS marts.mart_fill_rate")
     runs.build_reconciliation_models(spark, data)
     assert not spark.catalog.tableExists("marts.mart_fill_rate")
+
+
+def test_relations_switch_between_view_and_table(spark):
+    for rows, durable in enumerate([True, True, False, False, True], start=1):
+        out = publish_layers(spark, {("marts", "switching"): spark.range(rows)}, durable=durable).first()
+        assert out["row_count"] == spark.table("marts.switching").count() == rows
+
+
+def test_failed_write_leaves_the_table_readable(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark.range(9).selectExpr("if(id = 8, raise_error('made to fail'), id) AS id"), path)
+    assert read_table(spark, path).count() == 3
+    replace_table(spark.range(4), path)
+    assert read_table(spark, path).count() == 4
+
+
+def test_every_bad_file_is_named(spark, tmp_path):
+    bad = [(i, "orders", f"bad-{i:02d}.csv", None, ["order_id"]) for i in range(1, 13)]
+    data = write_exports(spark, str(tmp_path), [order_line()], [], bad)
+    with pytest.raises(HeaderError) as error:
+        feeds.scan_order_export(spark, data)
+    assert all(f"bad-{i:02d}.csv" in str(error.value) for i in range(1, 13))
