@@ -86,7 +86,7 @@ def test_blank_to_null_strips_unicode_space_and_separators(spark):
 
 @pytest.mark.parametrize(
     "code,expected",
-    [("TIS-001-GF", "TIS001GF"), ("tis001gf", "TIS001GF"), ("  AB-1 ", "AB1"), ("a b-1", "A B1")],
+    [("MSH-207-LG", "MSH207LG"), ("msh207lg", "MSH207LG"), ("  AB-1 ", "AB1"), ("a b-1", "A B1")],
 )
 def test_normalize_sku(spark, code, expected):
     assert one(spark, normalize_sku, code) == expected
@@ -95,9 +95,9 @@ def test_normalize_sku(spark, code, expected):
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("true", True), ("True", True), ("TRUE", True), ("1", True), ("yes", True), ("YES", True),
-        ("false", False), ("False", False), ("FALSE", False), ("0", False), ("no", False), ("NO", False),
-        ("", None), (" ", None), ("maybe", None), ("n/a", None), (None, None), (" Yes ", True),
+        ("true", True), ("tRuE", True), ("1", True), ("yEs", True), (" Yes ", True),
+        ("false", False), ("fALSe", False), ("0", False), ("nO", False),
+        ("", None), ("  ", None), ("perhaps", None), ("2", None), ("truely", None), (None, None),
     ],
 )
 def test_parse_flag(spark, text, expected):
@@ -115,5 +115,5 @@ def test_keyword_flag_is_case_insensitive_and_null_preserving(spark):
 
 
 def test_surrogate_key_matches_known_id(spark):
-    df = spark.createDataFrame([("TIS001GF", "SOUTH")], "a string, b string")
-    assert df.select(surrogate_key("a", "b")).first()[0] == "b3cd7a4300b09f729a4d539f9f661cf7"
+    df = spark.createDataFrame([("MSH207LG", "SOUTH")], "a string, b string")
+    assert df.select(surrogate_key("a", "b")).first()[0] == "0fea11840d1997c2ab9296beefb87c12"

@@ -28,7 +28,7 @@ def test_orders_csv_binds_columns_by_header_name(spark, tmp_path):
     a = write(
         tmp_path / "a.csv",
         ",".join(ORDER_COLUMNS) + "\n"
-        '1001,CUST-001,"Acme, ""The"" Corp",TIS-001-GF,"Graft\nsecond line",5,2024-01-15,,SOUTH,REP-12\n',
+        '1001,CU-00041877,"Acme, ""The"" Corp",MSH-207-LG,"Graft\nsecond line",5,2024-01-15,,SOUTH,REP-12\n',
     )
     header = ["region", "order_id", "export_batch"] + [c for c in ORDER_COLUMNS if c not in ("region", "order_id")]
     b = write(
@@ -44,7 +44,7 @@ def test_orders_csv_binds_columns_by_header_name(spark, tmp_path):
 
 def test_fulfillment_csv_tolerates_missing_flag_column_only(spark, tmp_path):
     cols = [c for c in FULFILLMENT_COLUMNS if c != "delivery_confirmed"]
-    ok = write(tmp_path / "f.csv", ",".join(cols) + "\nF-2001,1001,ACC-1,TIS001GF,5,2024-01-20,FedEx,\n")
+    ok = write(tmp_path / "f.csv", ",".join(cols) + "\nF-2001,1001,ACC-1,MSH207LG,5,2024-01-20,FedEx,\n")
     (row,) = read_fulfillment_csv(spark, ok).collect()
     assert row["delivery_confirmed"] is None and row["fulfillment_id"] == "F-2001"
     bad_cols = [c for c in cols if c != "sku"]
