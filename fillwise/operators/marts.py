@@ -217,6 +217,22 @@ def unmatched_volume_by_sku(unmatched: DataFrame, shipments: DataFrame) -> DataF
     )
 
 
+def carrier_confirmation_rate(links: DataFrame) -> DataFrame:
+    """Per carrier, how many linked shipments are confirmed, not confirmed and unknown, and their shares.
+
+    ``links`` has one row per shipment; shipments without a carrier form a row of their own.
+    """
+    flag = F.col("delivery_confirmed")
+    counts = links.where(F.col("match_type").isin("direct", "inferred")).groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(flag).alias("confirmed"),
+        F.count_if(~flag).alias("not_confirmed"),
+        F.count_if(flag.isNull()).alias("unknown"),
+    )
+    shares = [(F.col(c) / F.col("shipments")).alias(f"{c}_share") for c in ("confirmed", "not_confirmed", "unknown")]
+    return counts.select("*", *shares)
+
+
 def shipped_qty_conservation(
     shipments: DataFrame, lines: DataFrame, unmatched: DataFrame
 ) -> DataFrame:

@@ -167,6 +167,11 @@ def unmatched_volume_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.unmatched_volume_by_sku(m.unmatched, m.stg_shipments)
 
 
+def carrier_confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of linked shipments per carrier with delivery confirmed, not confirmed and unknown."""
+    return marts.carrier_confirmation_rate(Models.read(spark, data_dir).links)
+
+
 def shipped_qty_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped units in staging against those the marts account for."""
     m = Models.read(spark, data_dir)

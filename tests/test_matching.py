@@ -158,3 +158,15 @@ def test_inference_counts_every_row_of_an_order(spark, tmp_path):
     orders = [order_line(order_id="5", product_code="AA-1"), order_line(order_id="5", product_code="BB-1")]
     data = write_exports(spark, str(tmp_path), orders, [ship("F-0001", None, "AA1", 5, "2025-03-01")])
     assert [tuple(r) for r in reconcile.inferred_matches(spark, data).collect()] == [(5, "F-0001", "inferred")] * 2
+
+
+def test_carrier_confirmation_rate(spark, tmp_path):
+    """Repeated order rows do not count a shipment twice; the untraced shipment is left out."""
+    cases = [("1", "UPS", "yes"), ("1", "UPS", "no"), ("1", "UPS", None), ("1", "UPS", "1"), ("1", None, None), ("9", "UPS", "no")]
+    shipments = [
+        shipment_line(fulfillment_id=f"F-000{i}", order_ref=ref, carrier=carrier, delivery_confirmed=flag)
+        for i, (ref, carrier, flag) in enumerate(cases)
+    ]
+    data = write_exports(spark, str(tmp_path), [order_line(order_id="1")] * 2, shipments)
+    rows = {r["carrier"]: tuple(r)[1:] for r in reconcile.carrier_confirmation_rate(spark, data).collect()}
+    assert rows == {"UPS": (4, 2, 1, 1, 0.5, 0.25, 0.25), None: (1, 0, 0, 1, 0.0, 0.0, 1.0)}
