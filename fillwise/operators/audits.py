@@ -16,6 +16,7 @@ from fillwise.functions import (
     normalize_date,
     normalize_sku,
     parse_flag,
+    parse_iso_date,
     strict_long,
     strip_edges,
 )
@@ -214,32 +215,37 @@ def duplicate_shipment_warnings(passing_lines: DataFrame, columns) -> DataFrame:
     )
 
 
+DAY = 86_400_000_000  # microseconds
+
+
+def _since_ship_date(exported_at: str = "exported_at") -> Column:
+    """Microseconds from the start of the ship date (UTC) to the export; NULL without a real date."""
+    return F.unix_micros(exported_at) - F.unix_date(parse_iso_date("ship_date")).cast("bigint") * F.lit(DAY)
+
+
+def _export_times(feed_files: DataFrame) -> DataFrame:
+    return feed_files.select("file_id", F.col("exported_at").cast("timestamp").alias("exported_at"))
+
+
 def late_arriving_lines(
     passing_lines: DataFrame, feed_files: DataFrame, lateness_days: int = 7
 ) -> DataFrame:
     """Shipment lines exported more than ``lateness_days`` after their ship date.
 
-    Lateness is measured from the start of the ship date (UTC) to the file's
-    export time, in whole days rounded down. The per-file export times are
-    joined on file_id; adaptive execution broadcasts them when small.
+    ``days_late`` counts whole days, rounded down.
     """
-    from fillwise.functions import parse_iso_date
-
-    dated = passing_lines.select(
+    joined = passing_lines.join(_export_times(feed_files), "file_id")
+    return joined.where(_since_ship_date() > F.lit(lateness_days * DAY)).select(
         "file_id",
         "line_no",
         strip_edges("fulfillment_id").alias("fulfillment_id"),
         parse_iso_date("ship_date").alias("ship_date"),
-    ).where(F.col("ship_date").isNotNull())
-    files = feed_files.select("file_id", F.col("exported_at").cast("timestamp").alias("exported_at"))
-    joined = dated.join(files, "file_id")
-    day = 86_400_000_000  # microseconds
-    elapsed = F.unix_micros("exported_at") - F.unix_date("ship_date").cast("bigint") * F.lit(day)
-    return joined.where(elapsed > F.lit(lateness_days * day)).select(
-        "file_id",
-        "line_no",
-        "fulfillment_id",
-        "ship_date",
         "exported_at",
-        F.floor(elapsed / F.lit(day)).cast("bigint").alias("days_late"),
+        F.floor(_since_ship_date() / F.lit(DAY)).cast("bigint").alias("days_late"),
     )
+
+
+def lines_in_time(passing_lines: DataFrame, feed_files: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """The shipment lines that :func:`late_arriving_lines` leaves out, all columns kept."""
+    late = F.coalesce(_since_ship_date() > F.lit(lateness_days * DAY), F.lit(False))
+    return passing_lines.join(_export_times(feed_files), "file_id", "left").where(~late).drop("exported_at")

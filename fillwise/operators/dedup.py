@@ -8,7 +8,7 @@ map task instead of as one enormous sorted partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -85,3 +85,31 @@ def discarded_rows(df: DataFrame, survivors: DataFrame, key: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), losses)))
         .select(key, *cols, "kept")
     )
+
+
+def version_history(df: DataFrame, key: str, order_by: str, known_at: str) -> DataFrame:
+    """Every version of each key's latest row, with the time span in which it was the latest known.
+
+    ``known_at`` is when a row arrived. Rows that arrive together, and rows
+    that an earlier one outranks, start no version of their own. Each key is
+    first reduced to one row per arrival time.
+    """
+    rows = df.drop(known_at)
+    others = [c for c in rows.columns if c != key]
+    in_time = Window.partitionBy(key).orderBy(known_at)
+    versions = (
+        df.groupBy(key, known_at)
+        .agg(latest_struct(rows, key, order_by).alias("_row"))
+        .withColumn("_row", F.max("_row").over(in_time))
+        .withColumn("_before", F.lag("_row").over(in_time))
+        .where(~F.col("_row").eqNullSafe(F.col("_before")))
+    )
+    until = F.lead(known_at).over(in_time)
+    return versions.select(
+        key,
+        F.row_number().over(in_time).cast("bigint").alias("version"),
+        F.col(known_at).alias("valid_from"),
+        until.alias("valid_to"),
+        until.isNull().alias("is_current"),
+        *(F.col(f"_row.{c}").alias(c) for c in others),
+    )

@@ -56,6 +56,25 @@ def fill_rate_by_sku_region(lines: DataFrame) -> DataFrame:
     )
 
 
+def fill_rate_changes(reported: DataFrame, restated: DataFrame) -> DataFrame:
+    """Groups of two versions of the fill-rate mart whose ordered or shipped totals differ.
+
+    A group that one version lacks has totals of 0 and no rate there.
+    """
+    keys = ["product_code", "region"]
+    totals = ["total_ordered_qty", "total_shipped_qty"]
+    sides = [
+        mart.select(*keys, *(F.col(c).alias(f"{side}_{c.removeprefix('total_')}") for c in (*totals, "fill_rate_pct")))
+        for side, mart in (("reported", reported), ("restated", restated))
+    ]
+    both = sides[0].join(sides[1], keys, "full")
+    columns = [f"{side}_{c}" for c in ("ordered_qty", "shipped_qty") for side in ("reported", "restated")]
+    changed = (F.col(columns[0]) != F.col(columns[1])) | (F.col(columns[2]) != F.col(columns[3]))
+    return both.fillna(0, columns).where(changed).select(
+        *keys, *columns, "reported_fill_rate_pct", "restated_fill_rate_pct"
+    )
+
+
 def unfulfilled_orders(lines: DataFrame) -> DataFrame:
     """Orders with no shipment at all; the whole ordered quantity is at risk."""
     return lines.where(F.col("match_type") == UNMATCHED_ORDER).select(

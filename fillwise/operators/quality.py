@@ -268,6 +268,25 @@ def failed_error_relations(report_rows) -> set[str]:
     return {r["relation"] for r in report_rows if r["severity"] == ERROR and not r["passed"]}
 
 
+def blocked_relations(report: DataFrame) -> DataFrame:
+    """Each built relation with the failed error tests upstream of it, which keep it from being published.
+
+    ``blocked_by`` lists relation.column.check in ascending order. A relation's
+    own tests and warnings never block it.
+    """
+    built = [(r, u) for r, direct in UPSTREAM.items() if direct for u in sorted(ancestors(r))]
+    pairs = report.sparkSession.createDataFrame(built, "built string, relation string")
+    failed = report.where((F.col("severity") == ERROR) & ~F.col("passed")).select(
+        "relation", F.concat_ws(".", "relation", "column_name", "check_name").alias("test")
+    )
+    return (
+        pairs.join(failed, "relation", "left")
+        .groupBy(F.col("built").alias("relation"))
+        .agg(F.array_sort(F.collect_set("test")).alias("blocked_by"))
+        .select("relation", (F.size("blocked_by") > 0).alias("blocked"), "blocked_by")
+    )
+
+
 def run_checks(
     raw_orders: DataFrame,
     raw_fulfillment: DataFrame,

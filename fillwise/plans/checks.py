@@ -42,3 +42,8 @@ def qty_at_risk_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared model test with its severity, observed count and outcome."""
     return quality.quality_report(_models(spark, data_dir).relations())
+
+
+def blocked_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built relations that a failed test upstream keeps from being published, and the tests to blame."""
+    return quality.blocked_relations(quality_report(spark, data_dir))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillwise.operators import dedup, marts, matching
+from fillwise.operators import audits, dedup, marts, matching, tracking
+from fillwise.operators.validation import shipment_rows
 from fillwise.plans.models import Feeds, Models
+from fillwise.sources.exports import FULFILLMENT_COLUMNS
 
 # Probabilities reported by the fill-rate quantile job.
 QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -172,6 +174,48 @@ def carrier_confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.carrier_confirmation_rate(Models.read(spark, data_dir).links)
 
 
+def order_fulfillment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order once, with what shipped, what is open and whether it was complete on time."""
+    m = Models.read(spark, data_dir)
+    return tracking.order_fulfillment_status(m.stg_orders, m.links)
+
+
+def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and units still unshipped at the end of each month."""
+    m = Models.read(spark, data_dir)
+    return tracking.monthly_backlog(m.stg_orders, m.links)
+
+
+def account_customer_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering customers behind each warehouse account."""
+    m = Models.read(spark, data_dir)
+    return tracking.account_customer_crosswalk(m.stg_orders, m.links)
+
+
+def trace_unmatched_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order suggestions for shipments whose product several open orders share."""
+    m = Models.read(spark, data_dir)
+    return tracking.trace_unmatched_shipments(m.stg_orders, m.stg_shipments, m.links)
+
+
+def shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each shipment with the time span in which it was the latest known."""
+    feeds = Feeds.read(spark, data_dir)
+    times = feeds.exports.feed_files.select("file_id", F.col("exported_at").cast("timestamp").alias("exported_at"))
+    rows = shipment_rows(feeds.passing_shipments.join(times, "file_id"), keep=("exported_at",))
+    return dedup.version_history(rows, "fulfillment_id", "ship_date", "exported_at").select(
+        "fulfillment_id", "version", "valid_from", "valid_to", "is_current", *FULFILLMENT_COLUMNS[1:]
+    )
+
+
+def late_shipment_fill_impact(spark: SparkSession, data_dir: str, lateness_days: int = 7) -> DataFrame:
+    """Fill-rate groups that change when shipment lines exported late are included."""
+    feeds = Feeds.read(spark, data_dir)
+    in_time = audits.lines_in_time(feeds.passing_shipments, feeds.exports.feed_files, lateness_days)
+    reported = Models(feeds.raw_orders, shipment_rows(in_time))
+    return marts.fill_rate_changes(reported.fill_rate, Models.from_feeds(feeds).fill_rate)
+
+
 def shipped_qty_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped units in staging against those the marts account for."""
     m = Models.read(spark, data_dir)

@@ -1,11 +1,10 @@
 """Reference SQL (DuckDB dialect) for the jobs, used to test the Spark plans.
 
 Each statement reads the export tables registered as views named
-``order_export``, ``shipment_export`` and ``feed_files``. The SQL is written
-independently of the Spark operators and the way a warehouse user would:
-window deduplication, join-then-count inference, ``NOT IN`` residuals and
-two left joins for the reconciled lines, so that agreement checks the
-rewrites the Spark plans make for scale.
+``order_export``, ``shipment_export`` and ``feed_files``. Every shipment is
+classified once (``shipment_class``); the match map and the reconciled lines
+are outer joins of the staged orders with that relation. The Spark plans avoid
+these joins for scale, so agreement checks their rewrites.
 """
 
 from __future__ import annotations
@@ -119,11 +118,11 @@ stg_orders AS (
          {_date('requested_ship_date')} AS requested_ship_date, coalesce(region, 'UNKNOWN') AS region, rep_id
   FROM raw_orders
 ),
-f_flagged AS (
-  SELECT *, count(*) OVER (PARTITION BY fulfillment_id) > 1 AS _is_duplicate FROM raw_fulfillment
+f_repeated AS (
+  SELECT fulfillment_id FROM raw_fulfillment GROUP BY fulfillment_id HAVING count(*) > 1
 ),
 f_latest AS (
-  SELECT * FROM f_flagged
+  SELECT * FROM raw_fulfillment
   QUALIFY row_number() OVER (
     PARTITION BY fulfillment_id
     ORDER BY ship_date DESC NULLS LAST, order_ref DESC NULLS LAST, account_id DESC NULLS LAST,
@@ -133,60 +132,57 @@ f_latest AS (
 stg_fulfillment AS (
   SELECT fulfillment_id, {_int(_strip('order_ref'))} AS order_ref, account_id, sku AS raw_sku,
          {_sku('sku')} AS canonical_sku, shipped_qty, CAST(strptime(ship_date, '%Y-%m-%d') AS DATE) AS ship_date,
-         carrier, delivery_confirmed, notes, _is_duplicate,
+         carrier, delivery_confirmed, notes, fulfillment_id IN (FROM f_repeated) AS _is_duplicate,
          contains(lower(notes), 'partial') AS is_partial_shipment
   FROM f_latest
 ),
-direct_matches AS (
-  SELECT o.order_id, f.fulfillment_id, 'direct' AS match_type
-  FROM stg_fulfillment f JOIN stg_orders o ON o.order_id = f.order_ref
+order_state AS (  -- each order_id once: its number of staged rows, and whether a shipment names it
+  SELECT order_id, count(*) AS copies,
+         order_id IN (SELECT order_ref FROM stg_fulfillment WHERE order_ref IS NOT NULL) AS named
+  FROM stg_orders GROUP BY order_id
 ),
-open_orders AS (
-  SELECT * FROM stg_orders WHERE order_id NOT IN (SELECT order_id FROM direct_matches)
+sku_pool AS (
+  SELECT canonical_sku, count(DISTINCT order_id) AS candidates, max(order_id) AS some_order
+  FROM stg_orders SEMI JOIN (FROM order_state WHERE NOT named) USING (order_id)
+  GROUP BY canonical_sku
 ),
-candidate_pairs AS (
-  SELECT f.fulfillment_id, f.canonical_sku, o.order_id
-  FROM stg_fulfillment f JOIN open_orders o ON o.canonical_sku = f.canonical_sku
-  WHERE f.order_ref IS NULL
-),
-inference_candidates AS (
-  SELECT f.fulfillment_id, f.canonical_sku,
-         CAST(count(DISTINCT p.order_id) AS BIGINT) AS candidates,
-         CASE WHEN count(DISTINCT p.order_id) = 1 THEN min(p.order_id) END AS only_order_id
-  FROM stg_fulfillment f LEFT JOIN candidate_pairs p ON p.fulfillment_id = f.fulfillment_id
-  WHERE f.order_ref IS NULL
-  GROUP BY f.fulfillment_id, f.canonical_sku
-),
-inferred_matches AS (
-  SELECT o.order_id, f.fulfillment_id, 'inferred' AS match_type
+shipment_class AS (
+  SELECT f.*, coalesce(p.candidates, 0) AS candidates,
+         CASE WHEN f.order_ref IS NULL AND p.candidates = 1 THEN p.some_order ELSE s.order_id END AS linked_order,
+         CASE WHEN s.copies > 0 THEN 'direct'
+              WHEN f.order_ref IS NULL AND p.candidates = 1 THEN 'inferred'
+              ELSE 'unmatched_fulfillment' END AS match_type
   FROM stg_fulfillment f
-  JOIN inference_candidates c ON c.fulfillment_id = f.fulfillment_id AND c.candidates = 1
-  JOIN open_orders o ON o.order_id = c.only_order_id
+  LEFT JOIN order_state s ON s.order_id = f.order_ref
+  LEFT JOIN sku_pool p USING (canonical_sku)
 ),
 match_map AS (
-  SELECT * FROM direct_matches
-  UNION ALL SELECT * FROM inferred_matches
-  UNION ALL
-  SELECT order_id, CAST(NULL AS VARCHAR), 'unmatched_order' FROM stg_orders
-  WHERE order_id NOT IN (SELECT order_id FROM direct_matches)
-    AND order_id NOT IN (SELECT order_id FROM inferred_matches)
-  UNION ALL
-  SELECT CAST(NULL AS BIGINT), fulfillment_id, 'unmatched_fulfillment' FROM stg_fulfillment
-  WHERE fulfillment_id NOT IN (SELECT fulfillment_id FROM direct_matches)
-    AND fulfillment_id NOT IN (SELECT fulfillment_id FROM inferred_matches)
+  SELECT o.order_id, c.fulfillment_id, coalesce(c.match_type, 'unmatched_order') AS match_type
+  FROM stg_orders o FULL JOIN shipment_class c ON c.linked_order = o.order_id
+),
+reconciled_lines AS (  -- an order_id staged k times gives each of its map rows k lines
+  SELECT coalesce(match_type, 'unmatched_order') AS match_type,
+         o.*,
+         c.fulfillment_id, raw_sku, shipped_qty, ship_date, carrier, delivery_confirmed, is_partial_shipment,
+         _is_duplicate, notes, ifnull(shipped_qty, 0) AS fill_qty,
+         ifnull(shipped_qty, 0)::DOUBLE / nullif(ordered_qty, 0) AS fill_rate,
+         ifnull(shipped_qty, 0) > ifnull(ordered_qty, 0) AS is_overfilled
+  FROM stg_orders o
+  FULL JOIN shipment_class c ON c.linked_order = o.order_id
+  LEFT JOIN (SELECT order_id AS again FROM stg_orders) k ON k.again = o.order_id
+),
+order_totals AS (
+  SELECT order_id, max(ordered_qty) AS ordered_qty, min(order_date) AS order_date,
+         max(requested_ship_date) AS requested_ship_date
+  FROM stg_orders GROUP BY order_id
+),
+sent AS (
+  SELECT linked_order AS order_id, ship_date, shipped_qty FROM shipment_class WHERE linked_order IS NOT NULL
 ),
-reconciled_lines AS (
-  SELECT m.match_type, o.order_id, o.customer_code, o.customer_name, o.product_code, o.canonical_sku,
-         o.product_description, o.ordered_qty, o.order_date, o.requested_ship_date, o.region, o.rep_id,
-         f.fulfillment_id, f.raw_sku, f.shipped_qty, f.ship_date, f.carrier, f.delivery_confirmed,
-         f.is_partial_shipment, f._is_duplicate, f.notes,
-         coalesce(f.shipped_qty, 0) AS fill_qty,
-         CASE WHEN o.ordered_qty IS NULL OR o.ordered_qty = 0 THEN NULL
-              ELSE CAST(coalesce(f.shipped_qty, 0) AS DOUBLE) / o.ordered_qty END AS fill_rate,
-         coalesce(f.shipped_qty, 0) > coalesce(o.ordered_qty, 0) AS is_overfilled
-  FROM match_map m
-  LEFT JOIN stg_orders o ON m.order_id = o.order_id
-  LEFT JOIN stg_fulfillment f ON m.fulfillment_id = f.fulfillment_id
+crosswalk AS (
+  SELECT account_id, customer_code, count(DISTINCT fulfillment_id) AS shipments
+  FROM shipment_class c JOIN stg_orders o ON o.order_id = c.order_ref
+  WHERE account_id IS NOT NULL GROUP BY ALL
 ),
 mart_fill_rate AS (
   SELECT md5(coalesce(CAST(canonical_sku AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
@@ -219,12 +215,14 @@ SELECTS = {
     "load_shipment_feed": "SELECT * FROM raw_fulfillment",
     "stage_orders": "SELECT * FROM stg_orders",
     "stage_shipments": "SELECT * FROM stg_fulfillment",
-    "flag_duplicate_shipments": "SELECT * FROM f_flagged",
-    "latest_shipment_per_id": "SELECT * EXCLUDE (_is_duplicate) FROM f_latest",
-    "direct_matches": "SELECT * FROM direct_matches",
-    "open_orders": "SELECT * FROM open_orders",
-    "inference_candidates": "SELECT * FROM inference_candidates",
-    "inferred_matches": "SELECT * FROM inferred_matches",
+    "flag_duplicate_shipments": "SELECT *, fulfillment_id IN (FROM f_repeated) AS _is_duplicate FROM raw_fulfillment",
+    "latest_shipment_per_id": "SELECT * FROM f_latest",
+    "direct_matches": "SELECT * FROM match_map WHERE match_type = 'direct'",
+    "open_orders": "SELECT * FROM stg_orders SEMI JOIN (FROM order_state WHERE NOT named) USING (order_id)",
+    "inference_candidates": """
+        SELECT fulfillment_id, canonical_sku, candidates, linked_order AS only_order_id
+        FROM shipment_class WHERE order_ref IS NULL""",
+    "inferred_matches": "SELECT * FROM match_map WHERE match_type = 'inferred'",
     "match_map": "SELECT * FROM match_map",
     "reconciled_lines": "SELECT * FROM reconciled_lines",
     "fill_rate_by_sku_region": "SELECT * FROM mart_fill_rate",
@@ -308,13 +306,60 @@ SELECTS = {
               JOIN stg_fulfillment f USING (fulfillment_id)
               GROUP BY l.order_id) s USING (order_id)""",
     "unmatched_shipment_reasons": """
-        SELECT f.fulfillment_id, f.canonical_sku,
-               CASE WHEN f.order_ref IS NOT NULL THEN 'dangling_reference'
-                    WHEN c.candidates = 0 THEN 'no_candidate' ELSE 'several_candidates' END AS reason,
-               c.candidates
-        FROM match_map m JOIN stg_fulfillment f USING (fulfillment_id)
-        LEFT JOIN inference_candidates c USING (fulfillment_id)
-        WHERE m.match_type = 'unmatched_fulfillment'""",
+        SELECT fulfillment_id, canonical_sku,
+               CASE WHEN order_ref IS NOT NULL THEN 'dangling_reference'
+                    WHEN candidates = 0 THEN 'no_candidate' ELSE 'several_candidates' END AS reason,
+               CASE WHEN order_ref IS NULL THEN candidates END AS candidates
+        FROM shipment_class WHERE match_type = 'unmatched_fulfillment'""",
+    "order_fulfillment_status": """
+        SELECT order_id, order_date, requested_ship_date, ordered_qty, ifnull(n, 0) AS shipments,
+               ifnull(q, 0)::BIGINT AS shipped_qty, greatest(ordered_qty - ifnull(q, 0), 0)::BIGINT AS open_qty,
+               CASE WHEN n IS NULL THEN 'unfulfilled' WHEN q < ordered_qty THEN 'partial'
+                    WHEN q = ordered_qty THEN 'complete' ELSE 'overfilled' END AS status,
+               completed_on,
+               CASE WHEN requested_ship_date IS NOT NULL
+                    THEN ifnull(completed_on <= requested_ship_date, false) END AS on_time
+        FROM order_totals
+        LEFT JOIN (SELECT order_id, count(*) AS n, sum(shipped_qty) AS q FROM sent GROUP BY order_id)
+          USING (order_id)
+        LEFT JOIN (SELECT order_id, min(ship_date) AS completed_on
+                   FROM (SELECT a.order_id, a.ship_date, sum(b.shipped_qty) AS by_then
+                         FROM (SELECT DISTINCT order_id, ship_date FROM sent) a
+                         JOIN sent b ON b.order_id = a.order_id AND b.ship_date <= a.ship_date GROUP BY ALL)
+                   JOIN order_totals USING (order_id) WHERE by_then >= ordered_qty GROUP BY order_id)
+          USING (order_id)""",
+    "monthly_backlog": """
+        SELECT last_day(m) AS month_end,
+               count(*) FILTER (date_trunc('month', order_date) = m) AS orders_placed,
+               ifnull(sum(ordered_qty) FILTER (date_trunc('month', order_date) = m), 0)::BIGINT AS units_ordered,
+               count(*) FILTER (ordered_qty > q) AS open_orders,
+               ifnull(sum(ordered_qty - q) FILTER (ordered_qty > q), 0)::BIGINT AS open_units
+        FROM (SELECT m, o.order_id, order_date, ordered_qty, ifnull(sum(shipped_qty), 0) AS q
+              FROM (SELECT unnest(generate_series(
+                      date_trunc('month', min(order_date)),
+                      date_trunc('month', greatest(max(order_date), (SELECT max(ship_date) FROM sent))),
+                      INTERVAL 1 MONTH))::DATE AS m FROM order_totals)
+              JOIN order_totals o ON o.order_date <= last_day(m)
+              LEFT JOIN sent s ON s.order_id = o.order_id AND s.ship_date <= last_day(m)
+              GROUP BY ALL)
+        GROUP BY m""",
+    "account_customer_crosswalk": """
+        SELECT account_id, customer_code, shipments, shipments / total AS share,
+               row_number() OVER (PARTITION BY account_id ORDER BY shipments DESC, customer_code) = 1 AS is_main
+        FROM crosswalk JOIN (SELECT account_id, count(*) AS total FROM shipment_class
+                             WHERE match_type = 'direct' GROUP BY account_id) USING (account_id)""",
+    "trace_unmatched_shipments": """
+        SELECT fulfillment_id, f.canonical_sku, f.account_id, f.shipped_qty, m.customer_code,
+               count(DISTINCT o.order_id) AS candidates,
+               CASE WHEN count(DISTINCT o.order_id) = 1 THEN min(o.order_id) END AS suggested_order_id
+        FROM shipment_class f
+        LEFT JOIN (SELECT account_id, customer_code FROM crosswalk
+                   QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY shipments DESC, customer_code) = 1) m
+          USING (account_id)
+        LEFT JOIN (FROM stg_orders SEMI JOIN (FROM order_state WHERE NOT named) USING (order_id)) o
+          ON o.canonical_sku = f.canonical_sku AND o.customer_code = m.customer_code
+        WHERE f.order_ref IS NULL AND f.candidates > 1
+        GROUP BY ALL""",
     "order_ref_status": """
         SELECT f.fulfillment_id, l.order_ref AS order_ref_text, f.order_ref,
                CASE WHEN l.order_ref IS NULL THEN 'missing'
