@@ -265,6 +265,17 @@ class ContractError(ValueError):
     """A table has an undeclared column or a declared column of another type."""
 
 
+def check_schema(df: DataFrame, relation: str, contract) -> None:
+    """Raise :class:`ContractError` on an undeclared or missing column or another type; reads no data."""
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    declared = {c: t for c, t, _ in contract}
+    faults = [f"undeclared column {c}" for c in actual if c not in declared]
+    faults += [f"{c} is {actual[c]}, declared {t}" for c, t in declared.items() if actual.get(c, t) != t]
+    faults += [f"missing column {c}" for c in declared if c not in actual]
+    if faults:
+        raise ContractError(f"{relation} breaks its contract: {'; '.join(faults)}")
+
+
 def enforce_contract(df: DataFrame, relation: str, contract) -> DataFrame:
     """Check a table against its declared columns, types and nullability.
 
@@ -273,20 +284,7 @@ def enforce_contract(df: DataFrame, relation: str, contract) -> DataFrame:
     per declared column with its NULL count, from a single aggregate;
     ``passed`` is false only for a NOT NULL column holding NULLs.
     """
-    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    declared = {c: t for c, t, _ in contract}
-    undeclared = [c for c in actual if c not in declared]
-    wrong = [f"{c} is {actual[c]}, declared {t}" for c, t in declared.items() if c in actual and actual[c] != t]
-    absent = [c for c in declared if c not in actual]
-    if undeclared or wrong or absent:
-        raise ContractError(
-            f"{relation} breaks its contract: "
-            + "; ".join(
-                [f"undeclared column {c}" for c in undeclared]
-                + wrong
-                + [f"missing column {c}" for c in absent]
-            )
-        )
+    check_schema(df, relation, contract)
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c, _, _ in contract])
     rows = F.stack(
         F.lit(len(contract)),

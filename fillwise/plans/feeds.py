@@ -1,4 +1,4 @@
-"""Jobs over the raw export feeds: scans, audits, gates and loads (no writes)."""
+"""Jobs over the raw export feeds: scans, audits and gates (no writes)."""
 
 from __future__ import annotations
 
@@ -98,16 +98,6 @@ def gate_shipment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds.read(spark, data_dir).shipment_quarantine
 
 
-def load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw orders table: typed rows of every line that passes the load rules."""
-    return Feeds.read(spark, data_dir).raw_orders
-
-
-def load_shipment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw shipments table: typed rows of every line that passes the load rules."""
-    return Feeds.read(spark, data_dir).raw_shipments
-
-
 def enforce_raw_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared columns, types and nullability of both raw tables, with NULL counts."""
     feeds = Feeds.read(spark, data_dir)

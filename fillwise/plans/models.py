@@ -30,7 +30,7 @@ from fillwise.sources.exports import ExportTables, scan_order_export, scan_shipm
 class Feeds:
     """Export lines checked against the load rules, split into raw rows and quarantine."""
 
-    def __init__(self, exports: ExportTables, min_id_digits: int = FULFILLMENT_ID_DIGITS):
+    def __init__(self, exports: ExportTables | None, min_id_digits: int = FULFILLMENT_ID_DIGITS):
         self.exports = exports
         self.min_id_digits = min_id_digits
 
@@ -38,6 +38,13 @@ class Feeds:
     def read(cls, spark: SparkSession, data_dir: str) -> "Feeds":
         return cls(ExportTables.read(spark, data_dir))
 
+    @classmethod
+    def from_lines(cls, order_lines: DataFrame | None, shipment_lines: DataFrame | None) -> "Feeds":
+        """Feeds over lines whose columns are already bound by header."""
+        feeds = cls(None)
+        feeds.order_lines, feeds.shipment_lines = order_lines, shipment_lines
+        return feeds
+
     @cached_property
     def order_lines(self) -> DataFrame:
         return scan_order_export(self.exports)

@@ -4,6 +4,8 @@ A warehouse folder holds everything a run writes::
 
     raw/orders, raw/fulfillment                 raw tables, replaced whole
     quarantine/orders, quarantine/fulfillment   rejected lines with their rule
+    warnings/fulfillment                        repeated shipment ids, a row for each extra occurrence
+    lines/orders, lines/fulfillment             lines of loaded CSV files, as text
     models/<relation>                           materialised models of a build
     published/<namespace>/<relation>            files behind published views
 
@@ -15,17 +17,28 @@ recomputing the match, and a lost executor only costs the current step.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillwise.operators import marts, matching, quality
-from fillwise.operators.validation import reject_if_any
+from fillwise.operators.validation import (
+    RAW_FULFILLMENT_CONTRACT,
+    RAW_ORDERS_CONTRACT,
+    check_schema,
+    reject_if_any,
+)
 from fillwise.plans.models import Feeds, Models
+from fillwise.sources.csv import feed_headers, read_fulfillment_csv, read_orders_csv
 from fillwise.sources.tables import publish_layers as publish
 from fillwise.sources.tables import cut_lineage, read_table, replace_table, scratch_dir
 
+log = logging.getLogger(__name__)
+
+RAW_CONTRACTS = {"orders": RAW_ORDERS_CONTRACT, "fulfillment": RAW_FULFILLMENT_CONTRACT}
 FEED_NAMES = ("orders", "fulfillment")
 KEYS = {"orders": "order_id", "fulfillment": "fulfillment_id"}
 STAGING = "staging"
@@ -52,6 +65,12 @@ class Warehouse:
     def quarantine(self, feed: str) -> str:
         return f"{self.root}/quarantine/{feed}"
 
+    def warnings(self, feed: str) -> str:
+        return f"{self.root}/warnings/{feed}"
+
+    def lines(self, feed: str) -> str:
+        return f"{self.root}/lines/{feed}"
+
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
@@ -83,14 +102,23 @@ def load_feed(
     Lines that break a load rule go to the feed's quarantine with their
     rule. With ``reject`` the load is all-or-nothing instead: any breaking
     line raises ``FeedRejected`` (naming each rule and its lowest key)
-    before anything is written, so the previous raw table stays.
+    before anything is written, so the previous raw table stays. So does a
+    column or type that the raw table does not declare. Each extra occurrence
+    of a fulfillment_id gives one row of the feed's warnings; it is loaded.
     """
     rows = feeds.raw_orders if feed == "orders" else feeds.raw_shipments
     rejected = feeds.order_quarantine if feed == "orders" else feeds.shipment_quarantine
+    check_schema(rows, f"raw_{feed}", RAW_CONTRACTS[feed])
     if reject:
         reject_if_any(rejected, feed)
     quarantined = replace_table(rejected, warehouse.quarantine(feed))
     loaded = replace_table(rows, warehouse.raw(feed))
+    if feed == "fulfillment":
+        repeated = read_table(spark, warehouse.raw(feed)).groupBy("fulfillment_id").count().where("count > 1")
+        extra = repeated.selectExpr("fulfillment_id", "explode(sequence(2, count)) AS occurrence")
+        warned = replace_table(extra, warehouse.warnings(feed))
+        if warned:
+            log.warning("%d repeated fulfillment ids, listed in %s", warned, warehouse.warnings(feed))
     return LoadResult(feed, loaded, quarantined)
 
 
@@ -111,6 +139,60 @@ def load_feeds(
     return wh, results
 
 
+def load_csv_folders(
+    spark: SparkSession,
+    folders: dict[str, str],
+    warehouse: str | None = None,
+    file_id: str = r"(\d+)\.csv$",
+) -> DataFrame:
+    """Load the CSV files of each feed's folder into its raw table; report per file.
+
+    ``file_id`` is the pattern that finds a file's number in its path. The
+    lines, bound by each file's own header, are written first and then pass
+    the same rules as every load. ``first_bad_line`` is the position of the
+    first quarantined line among the file's data lines, from 1.
+    """
+    wh = _warehouse(spark, warehouse)
+    number = F.regexp_extract("source_file", file_id, 1).cast("bigint").alias("file_id")
+    readers = {"orders": read_orders_csv, "fulfillment": read_fulfillment_csv}
+    lines = {}
+    for feed, folder in folders.items():
+        replace_table(readers[feed](spark, folder).select(number, "*").drop("source_file"), wh.lines(feed))
+        bound = read_table(spark, wh.lines(feed))
+        first = bound.groupBy("file_id").agg(F.min("position").alias("first"))
+        place = (F.col("position") - F.col("first") + 1).alias("line_no")
+        lines[feed] = bound.join(first, "file_id").select("*", place).drop("position", "first")
+    feeds = Feeds.from_lines(lines.get("orders"), lines.get("fulfillment"))
+    reports = []
+    for feed, folder in folders.items():
+        load_feed(spark, feeds, feed, wh)
+        checked = feeds.checked_orders if feed == "orders" else feeds.checked_shipments
+        good = F.col("rule").isNull()
+        counts = checked.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("lines_read"),
+            F.count_if(good).alias("lines_loaded"),
+            F.count_if(~good).alias("lines_quarantined"),
+            F.sum(F.when(good, F.col("_qty"))).alias("units_loaded"),
+            F.min(F.when(~good, F.col("line_no"))).alias("first_bad_line"),
+        )
+        files = feed_headers(spark, folder).select(number, F.lit(feed).alias("feed"))
+        reports.append(files.join(counts, "file_id", "left"))
+    counted = ["lines_read", "lines_loaded", "lines_quarantined", "units_loaded"]
+    return reduce(DataFrame.unionByName, reports).fillna(0, counted)
+
+
+def load_order_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the orders feed, quarantine included, and return the raw table it wrote."""
+    wh, _ = load_feeds(spark, data_dir, warehouse, ("orders",))
+    return read_table(spark, wh.raw("orders"))
+
+
+def load_shipment_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the shipment feed, quarantine and warnings included, and return the raw table it wrote."""
+    wh, _ = load_feeds(spark, data_dir, warehouse, ("fulfillment",))
+    return read_table(spark, wh.raw("fulfillment"))
+
+
 def load_feeds_report(
     spark: SparkSession,
     data_dir: str,

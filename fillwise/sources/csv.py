@@ -1,15 +1,17 @@
 """CSV feed readers.
 
 A feed file is UTF-8, comma separated, with a header. Columns are bound by
-header name, never by position, so files may order their columns freely and
-add columns that are ignored. Quoted fields may hold commas, doubled quotes
-and line breaks.
+each file's own header, never by position, so files may order their columns
+freely and add columns that are ignored. Quoted fields may hold commas,
+doubled quotes and line breaks.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,43 +24,62 @@ from fillwise.sources.exports import (
 )
 
 
-def _read_one(spark: SparkSession, path: str, columns, optional) -> DataFrame:
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    header = set(df.columns)
-    missing = [c for c in columns if c not in header and c not in optional]
-    if missing:
-        raise HeaderError(f"{path} lacks required columns: {', '.join(missing)}")
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        *[
-            (F.col(f"`{c}`") if c in header else F.lit(None)).cast("string").alias(c)
-            for c in columns
-        ],
+def feed_headers(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """source_file and first line of every file that ``paths``, files or folders, hold."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.option("recursiveFileLookup", True).text(paths)
+    return (
+        lines.select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("position"),
+            "value",
+        )
+        .where("start = 0")
+        .groupBy("source_file")
+        .agg(F.min_by("value", "position").alias("header"))
     )
 
 
 def read_feed_csv(
     spark: SparkSession, paths: str | Iterable[str], columns, optional=()
 ) -> DataFrame:
-    """Read feed files, binding each file's columns by its own header.
+    """Read feed files or folders of them: source_file, position and ``columns``.
 
-    Every value stays text; an empty field reads as NULL. A file lacking a
-    required column fails the read, naming the file; a missing optional
-    column reads as NULL for that file.
+    Files with equal headers share one read. Every value stays text; an empty
+    field reads as NULL. Files that lack a required column fail the read, each
+    named; a missing optional column reads as NULL. ``position`` grows along
+    the lines of a file.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    frames = [_read_one(spark, p, columns, optional) for p in paths]
-    if not frames:
+    groups = feed_headers(spark, paths).groupBy("header").agg(F.collect_list("source_file").alias("files")).collect()
+    if not groups:
         raise ValueError("no feed files given")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    headers = [next(csv.reader([g["header"].removeprefix("\ufeff")]), []) for g in groups]
+    faults = []
+    for group, header in zip(groups, headers):
+        missing = [c for c in columns if c not in header and c not in optional]
+        if missing:
+            faults += [f"{unquote(f)} lacks required columns: {', '.join(missing)}" for f in sorted(group["files"])]
+    if faults:
+        raise HeaderError("; ".join(faults))
+    frames = []
+    for group, header in zip(groups, headers):
+        lines = (
+            spark.read.schema(", ".join(f"c{i} string" for i in range(len(header))))
+            .options(header=True, escape='"', multiLine=True, mode="FAILFAST", encoding="UTF-8")
+            .csv([unquote(f) for f in group["files"]])
+        )
+        frames.append(
+            lines.select(
+                F.col("_metadata.file_path").alias("source_file"),
+                F.monotonically_increasing_id().alias("position"),
+                *(
+                    (F.col(f"c{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c)
+                    for c in columns
+                ),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_orders_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

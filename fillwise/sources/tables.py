@@ -46,6 +46,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """The versions of the table at ``path``, and whether each was written to its end."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

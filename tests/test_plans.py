@@ -3,6 +3,7 @@
 import pytest
 
 from fillwise.plans import feeds, reconcile
+from fillwise.plans.models import Feeds
 
 JOBS = [
     ("stage_shipments", reconcile.stage_shipments),
@@ -37,7 +38,7 @@ def test_inference_counts_per_sku_before_joining_shipments(spark, sf_small):
 
 
 def test_rule_filter_is_not_pushed_into_the_scan(spark, sf_small):
-    df = feeds.load_order_feed(spark, sf_small)
+    df = Feeds.read(spark, sf_small).raw_orders
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "isnull(rule" in optimized.replace(" ", "")
 

@@ -96,7 +96,7 @@ def test_shipment_optional_fields_and_padding_pass(spark, tmp_path):
     ]
     _, s, data = gate_rules(spark, str(tmp_path), shipments=lines)
     assert s == {}
-    rows = feeds.load_shipment_feed(spark, data).collect()
+    rows = runs.load_shipment_feed(spark, data).collect()
     assert sorted(r["fulfillment_id"] for r in rows) == ["F-10001170", "F-2001", "F-2002"]
     assert {r["carrier"] for r in rows} == {None, "FedEx", "UPS"}
 
@@ -115,11 +115,11 @@ def test_loaded_rows_are_typed_and_cleaned(spark, tmp_path):
         [order_line(order_id=" 0042 ", region="", customer_name="  Acme, \"Quoted\"  ", ordered_qty="+7")],
         [shipment_line(delivery_confirmed=" YES ", order_ref=" 0042", notes="")],
     )
-    (o,) = feeds.load_order_feed(spark, data).collect()
+    (o,) = runs.load_order_feed(spark, data).collect()
     assert o["order_id"] == 42 and o["ordered_qty"] == 7
     assert o["region"] is None
     assert o["customer_name"] == '  Acme, "Quoted"  '
-    (s,) = feeds.load_shipment_feed(spark, data).collect()
+    (s,) = runs.load_shipment_feed(spark, data).collect()
     assert s["delivery_confirmed"] is True
     assert s["order_ref"] == " 0042"
     assert s["notes"] is None
@@ -161,7 +161,7 @@ def test_raw_contract(spark, tmp_path):
     data = write_exports(spark, str(tmp_path), [order_line()], [shipment_line()])
     rows = feeds.enforce_raw_contract(spark, data).collect()
     assert len(rows) == 19 and all(r["passed"] for r in rows)
-    raw = feeds.load_order_feed(spark, data)
+    raw = runs.load_order_feed(spark, data)
     with pytest.raises(ContractError, match="undeclared column extra"):
         enforce_contract(raw.withColumn("extra", raw.order_id), "raw_orders", RAW_ORDERS_CONTRACT)
     with pytest.raises(ContractError, match="ordered_qty is string"):
