@@ -1,6 +1,6 @@
 """Removal of passages that earlier documents already contain.
 
-Each text is cut into chunks where a gear rolling hash of the last 32 bytes
+Each text is cut into chunks where a gear rolling hash of the last 12 bytes
 says so, hence at the same places of a passage wherever it stands; an
 insertion moves no cut further on than its own neighbourhood. A chunk whose
 128-bit digest occurs in a document of smaller id is a repeat. Runs of repeats
@@ -26,14 +26,17 @@ from fillwise.llm.frames import free_names
 from fillwise.llm.texts import mix
 
 #: One word end in so many is a cut.
-WORDS_PER_CHUNK = 7
+WORDS_PER_CHUNK = 2
 #: Cuts closer than this to the cut condition before them do not count.
-MIN_CHUNK = 16
+MIN_CHUNK = 8
 #: A chunk without a cut condition ends here.
 MAX_CHUNK = 4096
 #: Shortest run of repeated chunks that is removed.
 MIN_BYTES = 64
 
+#: The low bits of a gear hash depend on as many last bytes; few, so that cuts agree soon after a passage begins.
+_CUT_BITS = 12
+
 _GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
@@ -55,7 +58,8 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     """Where the chunks of a text end, in bytes; the last end is the text's."""
     if not len(data):
         return np.zeros(0, np.int64)
-    hit = _SPACE[data] & (gear_hashes(data) < np.uint32((1 << 32) // WORDS_PER_CHUNK))
+    low = gear_hashes(data) & np.uint32((1 << _CUT_BITS) - 1)
+    hit = _SPACE[data] & (low < (1 << _CUT_BITS) // WORDS_PER_CHUNK)
     hits = np.flatnonzero(hit) + 1
     ends = hits[np.diff(hits, prepend=-MIN_CHUNK) >= MIN_CHUNK]
     ends = np.append(ends[ends < len(data)], len(data))

@@ -193,6 +193,22 @@ def test_repeated_passages_keep_one_copy(odd, empty):
     assert substring_dedup.substring_dedup(empty).count() == 0
 
 
+def digests(text):
+    data = text.encode()
+    return set(substring_dedup.chunk_digests(data, substring_dedup.chunk_ends(np.frombuffer(data, np.uint8))))
+
+
+def test_passages_of_51_words_are_cut_nearly_whole():
+    left = []
+    for seed in range(200):
+        passage = prose(f"shared {seed}", 51)
+        first, second = (f"{prose(f'{k} {seed}', 90)} {passage} {prose(f'{k + 2} {seed}', 90)}" for k in (1, 2))
+        removed = substring_dedup.split_repeats(second, digests(first))[3]
+        assert removed
+        left.append(1 - removed / len(passage))
+    assert sum(left) / len(left) < 0.15
+
+
 # Benchmark items
 
 
