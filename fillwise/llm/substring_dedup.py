@@ -2,7 +2,9 @@
 
 Each text is cut into chunks where a gear rolling hash of the last 12 bytes
 says so, hence at the same places of a passage wherever it stands; an
-insertion moves no cut further on than its own neighbourhood. A chunk whose
+insertion moves no cut further on than its own neighbourhood. Cuts fall on
+word ends, in scripts without spaces on characters, and in other long stretches
+without a cut, such as minified code, anywhere between characters. A chunk whose
 128-bit digest occurs in a document of smaller id is a repeat. Runs of repeats
 that together reach ``MIN_BYTES`` are cut out of the text; shorter ones are
 common phrases and stay, as does what a document repeats of itself alone.
@@ -27,6 +29,11 @@ from fillwise.llm.texts import mix
 
 #: One word end in so many is a cut.
 WORDS_PER_CHUNK = 2
+#: In scripts without spaces, one character end in so many is a cut.
+CHARACTERS_PER_CHUNK = 6
+#: Stretches longer than this without a cut are cut at the ends of any characters, one in ``ANY_PER_CHUNK``.
+LONG_STRETCH = 128
+ANY_PER_CHUNK = 16
 #: Cuts closer than this to the cut condition before them do not count.
 MIN_CHUNK = 8
 #: A chunk without a cut condition ends here.
@@ -60,7 +67,16 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     low = gear_hashes(data) & np.uint32((1 << _CUT_BITS) - 1)
     hit = _SPACE[data] & (low < (1 << _CUT_BITS) // WORDS_PER_CHUNK)
+    inner = data & 0xC0 == 0x80  # all bytes of a character but its first
+    closes = np.append(~inner[1:], True)
+    wide = closes[2:] & inner[2:] & inner[1:-1]  # characters of three bytes and more
+    hit[2:] |= wide & (low[2:] < (1 << _CUT_BITS) // CHARACTERS_PER_CHUNK)
     hits = np.flatnonzero(hit) + 1
+    bounds = np.concatenate([[0], hits, [len(data)]])
+    stretch = np.diff(bounds)
+    if stretch.max() > LONG_STRETCH:
+        long = np.repeat(stretch > LONG_STRETCH, stretch)
+        hits = np.flatnonzero(hit | (long & closes & (low < (1 << _CUT_BITS) // ANY_PER_CHUNK))) + 1
     ends = hits[np.diff(hits, prepend=-MIN_CHUNK) >= MIN_CHUNK]
     ends = np.append(ends[ends < len(data)], len(data))
     begins = np.append(0, ends[:-1])

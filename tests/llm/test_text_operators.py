@@ -209,6 +209,14 @@ def test_passages_of_51_words_are_cut_nearly_whole():
     assert sum(left) / len(left) < 0.15
 
 
+@pytest.mark.parametrize("signs", ["".join(map(chr, range(0x4E00, 0x5200))), "abcdefghijklmnopqrstuvwxyz(){};=,.0123456789"])
+def test_passages_without_spaces_are_cut_wherever_they_stand(signs):
+    draw = random.Random(3)
+    before, passage, other, after = ("".join(draw.choices(signs, k=k)) for k in (501, 400, 270, 300))
+    removed = substring_dedup.split_repeats(other + passage + after[::-1], digests(before + passage + after))[3]
+    assert 0.8 * len(passage.encode()) < removed <= len(passage.encode())
+
+
 # Benchmark items
 
 
