@@ -1,15 +1,15 @@
-"""Removal of passages that earlier documents already contain.
+"""Removal of passages that earlier documents, or the text before them, already contain.
 
 Each text is cut into chunks where a gear rolling hash of the last 12 bytes
 says so, hence at the same places of a passage wherever it stands; an
 insertion moves no cut further on than its own neighbourhood. Cuts fall on
 word ends, in scripts without spaces on characters, and in other long stretches
 without a cut, such as minified code, anywhere between characters. A chunk whose
-128-bit digest occurs in a document of smaller id is a repeat. Runs of repeats
-that together reach ``MIN_BYTES`` are cut out of the text; shorter ones are
-common phrases and stay, as does what a document repeats of itself alone.
+128-bit digest occurs in a document of smaller id, or earlier in the same text,
+is a repeat. Runs of repeats that together reach ``MIN_BYTES`` are cut out of
+the text; shorter ones are common phrases and stay.
 
-One copy of every chunk therefore stays, in the document of smallest id.
+One copy of every chunk therefore stays, the first in the document of smallest id.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ LONG_STRETCH = 128
 ANY_PER_CHUNK = 16
 #: Cuts closer than this to the cut condition before them do not count.
 MIN_CHUNK = 8
-#: A chunk without a cut condition ends here.
-MAX_CHUNK = 4096
+#: A chunk without a cut condition ends here; only texts that repeat a few signs over and over have such.
+MAX_CHUNK = 256
 #: Shortest run of repeated chunks that is removed.
 MIN_BYTES = 64
 
@@ -134,11 +134,13 @@ def split_repeats(text: str | None, seen: set[bytes]) -> tuple[str | None, int,
     data = (text or "").encode()
     ends = chunk_ends(np.frombuffer(data, np.uint8))
     kept: list[bytes] = []
+    own: set[bytes] = set()
     begin = run_begin = repeats = removed = 0
     for end, digest in zip(ends.tolist(), chunk_digests(data, ends)):
-        if digest in seen:
+        if digest in seen or digest in own:
             repeats += 1
         else:
+            own.add(digest)
             if begin - run_begin >= MIN_BYTES:
                 removed += begin - run_begin
             else:

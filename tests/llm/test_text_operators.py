@@ -188,7 +188,9 @@ def test_repeated_passages_keep_one_copy(odd, empty):
     middle = " ".join(PASSAGE.split()[25:45])
     assert by_id[2] == before[2] and middle in by_id[2]
     assert middle not in by_id[3] and by_id[3].startswith(before[3][:100])
-    assert by_id[4] is None and by_id[9] == before[9] and by_id[10] == before[10]
+    assert by_id[4] is None
+    for i in (9, 10):  # a few signs over and over: one copy of each chunk stays
+        assert by_id[i][:80] == before[i][:80] and len(by_id[i]) < len(before[i]) / 10
     assert [t for i, t in rows if i == 8].count("") == 2  # repeats of document 1
     assert substring_dedup.substring_dedup(empty).count() == 0
 
@@ -217,6 +219,13 @@ def test_passages_without_spaces_are_cut_wherever_they_stand(signs):
     assert 0.8 * len(passage.encode()) < removed <= len(passage.encode())
 
 
+def test_a_text_keeps_one_copy_of_its_own_passages():
+    first, repeated = prose("own", 60), prose("between", 40)
+    text, _, _, removed = substring_dedup.split_repeats(f"{first} " + f"{repeated} " * 100 + first, set())
+    assert text.startswith(f"{first} {repeated} ") and len(text) < 1.3 * len(f"{first} {repeated} ")
+    assert removed == len(f"{first} " + f"{repeated} " * 100 + first) - len(text)
+
+
 # Benchmark items
 
 
