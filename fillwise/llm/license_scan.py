@@ -31,6 +31,76 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+#: Names, titles and sentences of licences that stand word for word wherever the licence is meant.
+_EXACT = (
+    ("all-rights-reserved", "all rights reserved"),
+    ("mit", "the mit license"),
+    ("mit", "spdx license identifier mit"),
+    ("apache-2", "apache license 2 0"),
+    ("apache-2", "spdx license identifier apache 2 0"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("bsd", "2 clause bsd"),
+    ("bsd", "3 clause bsd"),
+    ("isc", "with or without fee is hereby granted provided that the above copyright notice"),
+    ("isc", "the isc license"),
+    ("isc", "spdx license identifier isc"),
+    ("0bsd", "with or without fee is hereby granted the software is provided as is"),
+    ("mpl-2", "mozilla public license version 2 0"),
+    ("mpl-2", "spdx license identifier mpl 2 0"),
+    ("mpl-1.1", "mozilla public license version 1 1"),
+    ("epl-2", "eclipse public license v 2 0"),
+    ("epl-2", "eclipse public license version 2 0"),
+    ("epl-1", "eclipse public license v1 0"),
+    ("boost-1", "boost software license version 1 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("gfdl", "gnu free documentation license"),
+    ("cc0", "cc0 1 0"),
+    ("cc0", "creative commons zero"),
+    ("cc0", "has waived all copyright and related or neighboring rights"),
+)
+
+
+def _gnu() -> list[tuple[str, str, str]]:
+    """File headers, titles and identifiers of the GNU licences."""
+    found = []
+    for name, kind, versions in (
+        ("gpl", "", ("2", "3")), ("lgpl", "lesser ", ("2.1", "3")), ("lgpl", "library ", ("2",)), ("agpl", "affero ", ("3",))
+    ):
+        for version in versions:
+            number, licence = version.replace(".", " "), f"gnu {kind}general public license"
+            published = "as published by the free software foundation"
+            for notice in (
+                f"{licence} {published} either version {number}",
+                f"{licence} {published} version {number}",
+                f"{licence} version {number}",
+                f"{licence} v{number}",
+                f"spdx license identifier {name} {number}",
+            ):
+                found.append((f"{name}-{version}", notice, notice))
+    return found
+
+
+def _creative_commons() -> list[tuple[str, str, str]]:
+    """Spelled-out and short names of the Creative Commons licences, with a version or the word license."""
+    spelled = {
+        "by": ("attribution",),
+        "by-sa": ("attribution sharealike", "attribution share alike"),
+        "by-nc": ("attribution noncommercial", "attribution non commercial"),
+        "by-nd": ("attribution noderivatives", "attribution noderivs", "attribution no derivatives"),
+        "by-nc-sa": ("attribution noncommercial sharealike", "attribution non commercial share alike"),
+        "by-nc-nd": ("attribution noncommercial noderivatives", "attribution noncommercial noderivs"),
+    }
+    return [
+        (f"cc-{code}", notice, notice)
+        for code, names in spelled.items()
+        for name in (*(f"creative commons {n}" for n in names), f"cc {code.replace('-', ' ')}")
+        for end in ("license", "1 0", "2 0", "2 5", "3 0", "4 0")
+        for notice in (f"{name} {end}",)
+    ]
+
+
 #: Licence notices as (label, notice, the key phrase in it), in words as texts are split.
 NOTICES = (
     ("mit", "released under the mit license", "mit license"),
@@ -39,10 +109,13 @@ NOTICES = (
     ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", "general public license version 3"),
-    ("gpl-2", "this work is licensed under the gnu general public license version 2", "general public license version 2"),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", "this work is licensed under the gnu general public license version 2", "gnu general public license version 2"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
+    *_gnu(),
+    *_creative_commons(),
+    *((label, notice, notice) for label, notice in _EXACT),
 )
 #: Anchors of a template, and how many of them must agree on a place.
 ANCHORS = 3

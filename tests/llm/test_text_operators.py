@@ -366,6 +366,25 @@ def test_licence_labels(spark, odd, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_standard_licence_headers(spark):
+    header = "it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {} of the License"
+    wanted = {
+        "Copyright 2001 Someone. All rights reserved.": "all-rights-reserved",
+        header.format("", ", either", "3"): "gpl-3",
+        header.format("", "; either", "2"): "gpl-2",
+        header.format("Lesser ", "; either", "2.1"): "lgpl-2.1",
+        header.format("Affero ", ", either", "3"): "agpl-3",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights": "cc0",
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "under the Creative Commons Attribution License": "cc-by",
+        "all rights are reserved, creative commons of a general public": "",
+    }
+    rows = license_scan.scan_licenses(table(spark, list(enumerate(wanted)))).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(wanted.values()))
+
+
 # Order-sensitive fingerprints
 
 
