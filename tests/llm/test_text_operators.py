@@ -368,7 +368,7 @@ def test_licence_labels(spark, odd, empty):
 
 def test_standard_licence_headers(spark):
     header = "it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {} of the License"
-    wanted = {
+    wanted = {  # usual wordings, made up into notices for the test
         "Copyright 2001 Someone. All rights reserved.": "all-rights-reserved",
         header.format("", ", either", "3"): "gpl-3",
         header.format("", "; either", "2"): "gpl-2",
