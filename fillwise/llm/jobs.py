@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillwise.llm import (
     decontamination,
+    filter_audit,
     license_scan,
+    merkle,
     order_minhash,
     piece_dropout,
     quality,
@@ -103,3 +105,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids with merge dropout, checked by decoding them."""
     return piece_dropout.encoded_documents(table(spark, data_dir, "documents"), piece_model())
+
+
+def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against the dataset's Merkle root after some texts were changed."""
+    return merkle.tampering_report(table(spark, data_dir, "documents"))
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, by source and step."""
+    return filter_audit.filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
