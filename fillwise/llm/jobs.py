@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillwise.llm import (
     decontamination,
     filter_audit,
+    kneser_ney,
     license_scan,
     merkle,
     order_minhash,
@@ -115,3 +116,8 @@ def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove in every order, by source and step."""
     return filter_audit.filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a word-pair model of most of them."""
+    return kneser_ney.language_model_scores(table(spark, data_dir, "documents"))
