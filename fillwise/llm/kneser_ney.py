@@ -41,8 +41,9 @@ END = np.uint64(1)
 #: Words of a part of the word tables, and occurrences in a part of the pair table.
 PART_WORDS = 1 << 21
 PART_PAIRS = 1 << 22
-#: Tokens that a task counts or scores together.
-BUFFERED_TOKENS = 1 << 22
+#: Tokens that a task scores and counts together, at least. It holds about 100 bytes for each.
+SCORED_TOKENS = 1 << 20
+COUNTED_TOKENS = 1 << 21
 #: Longer texts are cut at white space; a longer word goes by its digest.
 PIECE_BYTES = 1 << 20
 
@@ -78,7 +79,7 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[pa.Array, int, bool]]:
 
 
 def tokens(texts: pa.Array) -> Iterator[Tokens]:
-    """The tokens of all texts, in runs of a few million at most."""
+    """The tokens of all texts, in runs of about a million."""
     runs: list[Tokens] = []
     before = END
     for part, row, ends in _pieces(texts):
@@ -89,7 +90,7 @@ def tokens(texts: pa.Array) -> Iterator[Tokens]:
         size[-1] -= not ends
         runs.append(Tokens(own, np.append(before, own[:-1]), np.repeat(np.arange(row, row + len(part)), size)))
         before = own[-1] if len(own) else before
-        if sum(len(run.words) for run in runs) > BUFFERED_TOKENS:
+        if sum(len(run.words) for run in runs) > SCORED_TOKENS:
             yield Tokens(*map(np.concatenate, zip(*runs)))
             runs = []
     if runs:
@@ -97,12 +98,12 @@ def tokens(texts: pa.Array) -> Iterator[Tokens]:
 
 
 def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    """The tokens of all batches of a task, in runs of a few million at least."""
+    """The tokens of all batches of a task, in runs of a few million."""
     runs: list[Tokens] = []
     for batch in batches:
         for run in tokens(batch.column(0)):
             runs.append(run)
-            if sum(len(r.words) for r in runs) > BUFFERED_TOKENS:
+            if sum(len(r.words) for r in runs) > COUNTED_TOKENS:
                 yield Tokens(*map(np.concatenate, zip(*runs)))
                 runs = []
     if runs:
