@@ -41,9 +41,8 @@ END = np.uint64(1)
 #: Words of a part of the word tables, and occurrences in a part of the pair table.
 PART_WORDS = 1 << 21
 PART_PAIRS = 1 << 22
-#: Tokens that a task scores and counts together, at least. It holds about 100 bytes for each.
-SCORED_TOKENS = 1 << 20
-COUNTED_TOKENS = 1 << 21
+#: Tokens that a task counts or scores together, at least. It holds about 150 bytes for each.
+RUN_TOKENS = 1 << 20
 #: Longer texts are cut at white space; a longer word goes by its digest.
 PIECE_BYTES = 1 << 20
 
@@ -81,37 +80,27 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[pa.Array, int, bool]]:
 def tokens(texts: pa.Array) -> Iterator[Tokens]:
     """The tokens of all texts, in runs of about a million."""
     runs: list[Tokens] = []
+    size = 0
     before = END
     for part, row, ends in _pieces(texts):
         found = words(part, NON_SPACE)
         closes = found.first[1:] if ends else found.first[1:-1]
         own = np.insert(found.hashes, closes, END)
-        size = np.diff(found.first) + 1
-        size[-1] -= not ends
-        runs.append(Tokens(own, np.append(before, own[:-1]), np.repeat(np.arange(row, row + len(part)), size)))
+        lengths = np.diff(found.first) + 1
+        lengths[-1] -= not ends
+        runs.append(Tokens(own, np.append(before, own[:-1]), np.repeat(np.arange(row, row + len(part)), lengths)))
         before = own[-1] if len(own) else before
-        if sum(len(run.words) for run in runs) > SCORED_TOKENS:
-            yield Tokens(*map(np.concatenate, zip(*runs)))
-            runs = []
-    if runs:
-        yield Tokens(*map(np.concatenate, zip(*runs)))
-
-
-def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    """The tokens of all batches of a task, in runs of a few million."""
-    runs: list[Tokens] = []
-    for batch in batches:
-        for run in tokens(batch.column(0)):
-            runs.append(run)
-            if sum(len(r.words) for r in runs) > COUNTED_TOKENS:
-                yield Tokens(*map(np.concatenate, zip(*runs)))
-                runs = []
+        size += len(own)
+        if size > RUN_TOKENS:
+            run, runs, size = Tokens(*map(np.concatenate, zip(*runs))), [], 0
+            yield run
+            del run
     if runs:
         yield Tokens(*map(np.concatenate, zip(*runs)))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in _buffered(batches):
+    for run in (run for batch in batches for run in tokens(batch.column(0))):
         found, times = np.unique(run.words, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["word", "times"])
 
@@ -175,7 +164,7 @@ _FOLLOWED = ["once", "twice", "thrice", "fourfold", "oftener"]
 
 def count_pairs(batches: Iterator[pa.RecordBatch], counts: WordTable, table: PairTable) -> Iterator[pa.RecordBatch]:
     """Texts to their different pairs, in a row for each part: first words, how many pairs each has, second words."""
-    for run in _buffered(batches):
+    for run in (run for batch in batches for run in tokens(batch.column(0))):
         pairs, at, times = np.unique(pair_hashes(run.before, run.words), return_index=True, return_counts=True)
         before, after = run.before[at], run.words[at]
         first, where = np.unique(before, return_inverse=True)
