@@ -39,8 +39,8 @@ HELD_OUT = 1
 #: What closes a text and stands before it.
 END = np.uint64(1)
 #: Words of a part of the word tables, and occurrences in a part of the pair table.
-PART_WORDS = 1 << 21
-PART_PAIRS = 1 << 22
+PART_WORDS = 1 << 20
+PART_PAIRS = 1 << 21
 #: Tokens that a task counts or scores together, at least. It holds about 150 bytes for each.
 RUN_TOKENS = 1 << 20
 #: Longer texts are cut at white space; a longer word goes by its digest.
