@@ -70,7 +70,7 @@ LINE_COLUMNS = (
 )
 
 
-def _repeat(df: DataFrame, times: str) -> DataFrame:
+def repeat(df: DataFrame, times: str) -> DataFrame:
     """Each row ``times`` times (a positive count column)."""
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(times)))).drop("_copy")
 
@@ -101,7 +101,7 @@ def direct_matches(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         "fulfillment_id", F.col("order_ref").alias("order_id")
     )
     linked = refs.join(order_keys(orders), "order_id")
-    return _repeat(linked, "order_rows").select(
+    return repeat(linked, "order_rows").select(
         "order_id", "fulfillment_id", F.lit(DIRECT).alias("match_type")
     )
 
@@ -187,7 +187,7 @@ def shipment_links(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 def inferred_matches(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Tier 2: one row per open order row of a shipment's only candidate order."""
     links = shipment_links(orders, shipments).where(F.col("match_type") == INFERRED)
-    return _repeat(links, "map_rows").select(
+    return repeat(links, "map_rows").select(
         F.col("link_order_id").alias("order_id"), "fulfillment_id", "match_type"
     )
 
@@ -199,12 +199,12 @@ def _linked(links: DataFrame) -> DataFrame:
 def match_map_from_links(orders: DataFrame, links: DataFrame) -> DataFrame:
     """The match map given :func:`shipment_links`: linked rows, then residuals."""
     linked = _linked(links)
-    tiers = _repeat(linked, "map_rows").select(
+    tiers = repeat(linked, "map_rows").select(
         F.col("link_order_id").alias("order_id"), "fulfillment_id", "match_type"
     )
-    unmatched_orders = orders.join(
-        linked.select(F.col("link_order_id").alias("order_id")), "order_id", "left_anti"
-    ).select(
+    # Distinct, since the right side of an anti join cannot be split where one order has very many shipments.
+    matched = linked.select(F.col("link_order_id").alias("order_id")).distinct()
+    unmatched_orders = orders.join(matched, "order_id", "left_anti").select(
         "order_id",
         F.lit(None).cast("string").alias("fulfillment_id"),
         F.lit(UNMATCHED_ORDER).alias("match_type"),
@@ -250,10 +250,10 @@ def reconciled_lines_from_links(orders: DataFrame, links: DataFrame) -> DataFram
     linked = _linked(links).select(
         F.col("link_order_id").alias("order_id"), "map_rows", "match_type", *SHIPMENT_LINE_COLUMNS
     )
-    linked_lines = _repeat(linked.join(orders, "order_id"), "map_rows")
+    linked_lines = repeat(linked.join(orders, "order_id"), "map_rows")
     keys = order_keys(orders)
-    unmatched_keys = keys.join(linked.select("order_id"), "order_id", "left_anti")
-    order_lines = _repeat(orders.join(unmatched_keys, "order_id"), "order_rows").select(
+    unmatched_keys = keys.join(linked.select("order_id").distinct(), "order_id", "left_anti")
+    order_lines = repeat(orders.join(unmatched_keys, "order_id"), "order_rows").select(
         F.lit(UNMATCHED_ORDER).alias("match_type"),
         *ORDER_COLUMNS,
         *[

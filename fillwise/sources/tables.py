@@ -52,6 +52,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder at ``path``, none where there is no folder."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)]
+
+
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """The versions of the table at ``path``, and whether each was written to its end."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

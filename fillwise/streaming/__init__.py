@@ -14,7 +14,7 @@ from fillwise.streaming.feeds import (
     read_latest_shipments,
     read_sink,
 )
-from fillwise.streaming.matching import match_status_stream
+from fillwise.streaming.matching import match_status_stream, read_match_map
 
 __all__ = [
     "export_stream",
@@ -23,4 +23,5 @@ __all__ = [
     "read_latest_shipments",
     "read_sink",
     "match_status_stream",
+    "read_match_map",
 ]
