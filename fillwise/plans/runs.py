@@ -32,7 +32,8 @@ from fillwise.operators.validation import (
     reject_if_any,
 )
 from fillwise.plans.models import Feeds, Models
-from fillwise.sources.csv import feed_headers, read_fulfillment_csv, read_orders_csv
+from fillwise.sources.csv import bind_records, csv_records, feed_headers
+from fillwise.sources.exports import FULFILLMENT_COLUMNS, FULFILLMENT_OPTIONAL, ORDER_COLUMNS
 from fillwise.sources.tables import publish_layers as publish
 from fillwise.sources.tables import cut_lineage, read_table, replace_table, scratch_dir
 
@@ -154,17 +155,17 @@ def load_csv_folders(
     """
     wh = _warehouse(spark, warehouse)
     number = F.regexp_extract("source_file", file_id, 1).cast("bigint").alias("file_id")
-    readers = {"orders": read_orders_csv, "fulfillment": read_fulfillment_csv}
-    lines = {}
+    columns = {"orders": (ORDER_COLUMNS, ()), "fulfillment": (FULFILLMENT_COLUMNS, FULFILLMENT_OPTIONAL)}
+    lines, files = {}, {}
     for feed, folder in folders.items():
-        replace_table(readers[feed](spark, folder).select(number, "*").drop("source_file"), wh.lines(feed))
-        bound = read_table(spark, wh.lines(feed))
-        first = bound.groupBy("file_id").agg(F.min("position").alias("first"))
-        place = (F.col("position") - F.col("first") + 1).alias("line_no")
-        lines[feed] = bound.join(first, "file_id").select("*", place).drop("position", "first")
+        records = csv_records(spark, folder)
+        bound = bind_records(records, *columns[feed]).withColumnRenamed("position", "line_no")
+        replace_table(bound.select(number, "*").drop("source_file"), wh.lines(feed))
+        lines[feed] = read_table(spark, wh.lines(feed))
+        files[feed] = feed_headers(records).select(number, F.lit(feed).alias("feed"))
     feeds = Feeds.from_lines(lines.get("orders"), lines.get("fulfillment"))
     reports = []
-    for feed, folder in folders.items():
+    for feed in folders:
         load_feed(spark, feeds, feed, wh)
         checked = feeds.checked_orders if feed == "orders" else feeds.checked_shipments
         good = F.col("rule").isNull()
@@ -175,8 +176,7 @@ def load_csv_folders(
             F.sum(F.when(good, F.col("_qty"))).alias("units_loaded"),
             F.min(F.when(~good, F.col("line_no"))).alias("first_bad_line"),
         )
-        files = feed_headers(spark, folder).select(number, F.lit(feed).alias("feed"))
-        reports.append(files.join(counts, "file_id", "left"))
+        reports.append(files[feed].join(counts, "file_id", "left"))
     counted = ["lines_read", "lines_loaded", "lines_quarantined", "units_loaded"]
     return reduce(DataFrame.unionByName, reports).fillna(0, counted)
 
