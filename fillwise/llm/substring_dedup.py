@@ -191,8 +191,12 @@ def with_repeats_removed(docs: DataFrame, result: str) -> DataFrame:
     Rows that share an id count as one document and do not make each other
     repeats; nor do rows without id that share a text. A null text stays null.
     """
-    chunks = docs.select(_document().alias("document"), "text").mapInArrow(
-        _digest_rows, "high long, low long, document long"
+    # Dealt out by digest once: what the first documents are found in is what the repeats are taken from.
+    # Without nulls, so that neither use filters the rows before and both read the same shuffle.
+    chunks = (
+        docs.select(_document().alias("document"), "text")
+        .mapInArrow(_digest_rows, "high long not null, low long not null, document long not null")
+        .repartition("high", "low")
     )
     first = (
         chunks.groupBy("high", "low")
