@@ -2,8 +2,7 @@
 
 A warehouse folder holds everything a run writes::
 
-    raw/orders, raw/fulfillment                 raw tables, replaced whole
-    quarantine/orders, quarantine/fulfillment   rejected lines with their rule
+    loads/orders, loads/fulfillment             checked lines, replaced whole: the raw table and the quarantine
     warnings/fulfillment                        repeated shipment ids, a row for each extra occurrence
     lines/orders, lines/fulfillment             lines of loaded CSV files, as text
     models/<relation>                           materialised models of a build
@@ -21,7 +20,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fillwise.operators import marts, matching, quality
@@ -29,13 +28,15 @@ from fillwise.operators.validation import (
     RAW_FULFILLMENT_CONTRACT,
     RAW_ORDERS_CONTRACT,
     check_schema,
+    order_rows,
     reject_if_any,
+    shipment_rows,
 )
 from fillwise.plans.models import Feeds, Models
 from fillwise.sources.csv import bind_records, csv_records, feed_headers
 from fillwise.sources.exports import FULFILLMENT_COLUMNS, FULFILLMENT_OPTIONAL, ORDER_COLUMNS
 from fillwise.sources.tables import publish_layers as publish
-from fillwise.sources.tables import cut_lineage, read_table, replace_table, scratch_dir
+from fillwise.sources.tables import current_version, cut_lineage, read_table, replace_table, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -60,11 +61,22 @@ class Warehouse:
 
     root: str
 
-    def raw(self, feed: str) -> str:
-        return f"{self.root}/raw/{feed}"
+    def loads(self, feed: str) -> str:
+        return f"{self.root}/loads/{feed}"
 
-    def quarantine(self, feed: str) -> str:
-        return f"{self.root}/quarantine/{feed}"
+    def _part(self, spark: SparkSession, feed: str, quarantined: bool) -> DataFrame:
+        columns = ", ".join(f"{name} {kind}" for name, kind, _ in RAW_CONTRACTS[feed])
+        schema = f"file_id bigint, line_no bigint, line_key string, rule string, {columns}, quarantined boolean"
+        lines = spark.read.schema(schema).parquet(current_version(spark, self.loads(feed)))
+        return lines.where(F.col("quarantined") == quarantined)
+
+    def raw(self, spark: SparkSession, feed: str) -> DataFrame:
+        """The raw table of a feed: the rows of its last load."""
+        return self._part(spark, feed, False).select(*(name for name, _, _ in RAW_CONTRACTS[feed]))
+
+    def quarantine(self, spark: SparkSession, feed: str) -> DataFrame:
+        """The lines that the last load of a feed rejected, each with the rule it breaks."""
+        return self._part(spark, feed, True).select("file_id", "line_no", F.col("line_key").alias(KEYS[feed]), "rule")
 
     def warnings(self, feed: str) -> str:
         return f"{self.root}/warnings/{feed}"
@@ -100,27 +112,37 @@ def load_feed(
 ) -> LoadResult:
     """Load one feed into its raw table, replacing it whole.
 
-    Lines that break a load rule go to the feed's quarantine with their
-    rule. With ``reject`` the load is all-or-nothing instead: any breaking
+    Lines that break a load rule go to the feed's quarantine with their rule.
+    One write has both, so each line is cleaned once, and the two always belong
+    to the same load. With ``reject`` the load is all-or-nothing instead: any breaking
     line raises ``FeedRejected`` (naming each rule and its lowest key)
     before anything is written, so the previous raw table stays. So does a
     column or type that the raw table does not declare. Each extra occurrence
     of a fulfillment_id gives one row of the feed's warnings; it is loaded.
     """
-    rows = feeds.raw_orders if feed == "orders" else feeds.raw_shipments
-    rejected = feeds.order_quarantine if feed == "orders" else feeds.shipment_quarantine
-    check_schema(rows, f"raw_{feed}", RAW_CONTRACTS[feed])
+    checked = feeds.checked_orders if feed == "orders" else feeds.checked_shipments
+    check_schema(feeds.raw_orders if feed == "orders" else feeds.raw_shipments, f"raw_{feed}", RAW_CONTRACTS[feed])
     if reject:
-        reject_if_any(rejected, feed)
-    quarantined = replace_table(rejected, warehouse.quarantine(feed))
-    loaded = replace_table(rows, warehouse.raw(feed))
+        reject_if_any(checked.where(F.col("rule").isNotNull()), feed)
+    typed = order_rows if feed == "orders" else shipment_rows
+    lines = typed(
+        checked.withColumn("line_key", F.col(KEYS[feed])), keep=("file_id", "line_no", "line_key", "rule")
+    ).withColumn("quarantined", F.col("rule").isNotNull())
+    counts = Observation(f"load of {feed}")
+    replace_table(
+        lines.observe(counts, F.count_if(~F.col("quarantined")).alias("loaded"), F.count_if("quarantined").alias("rejected")),
+        warehouse.loads(feed),
+        partition_by="quarantined",
+    )
+    result = LoadResult(feed, int(counts.get["loaded"]), int(counts.get["rejected"]))
+    log.info("%s: %d lines loaded, %d quarantined", feed, result.lines_loaded, result.lines_quarantined)
     if feed == "fulfillment":
-        repeated = read_table(spark, warehouse.raw(feed)).groupBy("fulfillment_id").count().where("count > 1")
+        repeated = warehouse.raw(spark, feed).groupBy("fulfillment_id").count().where("count > 1")
         extra = repeated.selectExpr("fulfillment_id", "explode(sequence(2, count)) AS occurrence")
         warned = replace_table(extra, warehouse.warnings(feed))
         if warned:
             log.warning("%d repeated fulfillment ids, listed in %s", warned, warehouse.warnings(feed))
-    return LoadResult(feed, loaded, quarantined)
+    return result
 
 
 def load_feeds(
@@ -184,13 +206,13 @@ def load_csv_folders(
 def load_order_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the orders feed, quarantine included, and return the raw table it wrote."""
     wh, _ = load_feeds(spark, data_dir, warehouse, ("orders",))
-    return read_table(spark, wh.raw("orders"))
+    return wh.raw(spark, "orders")
 
 
 def load_shipment_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the shipment feed, quarantine and warnings included, and return the raw table it wrote."""
     wh, _ = load_feeds(spark, data_dir, warehouse, ("fulfillment",))
-    return read_table(spark, wh.raw("fulfillment"))
+    return wh.raw(spark, "fulfillment")
 
 
 def load_feeds_report(
@@ -212,7 +234,7 @@ def load_feeds_report(
     rows = []
     for r in results:
         key = KEYS[r.feed]
-        per_key = read_table(spark, wh.raw(r.feed)).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        per_key = wh.raw(spark, r.feed).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         stats = per_key.agg(
             F.count(F.col(key)).alias("distinct_keys"),
             F.count_if(F.col("n") > 1).alias("repeated"),
@@ -241,8 +263,8 @@ def materialise_models(spark: SparkSession, wh: Warehouse) -> dict[str, DataFram
     Staged relations are written and read back before matching, and the
     reconciled lines before the marts, so each step reads finished tables.
     """
-    raw_orders = read_table(spark, wh.raw("orders"))
-    raw_fulfillment = read_table(spark, wh.raw("fulfillment"))
+    raw_orders = wh.raw(spark, "orders")
+    raw_fulfillment = wh.raw(spark, "fulfillment")
     first = Models(raw_orders, raw_fulfillment)
 
     def write(name: str, df: DataFrame) -> DataFrame:

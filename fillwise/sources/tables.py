@@ -83,7 +83,9 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path}/version={max(complete)}"
 
 
-def replace_table(df: DataFrame, path: str, partitions: int | None = None) -> int:
+def replace_table(
+    df: DataFrame, path: str, partitions: int | None = None, partition_by: str | None = None
+) -> int:
     """Write ``df`` as the next version of the table at ``path``; return its row count.
 
     Readers see it when it is complete. A write that fails leaves the version
@@ -95,7 +97,8 @@ def replace_table(df: DataFrame, path: str, partitions: int | None = None) -> in
     if partitions is not None:
         out = out.repartition(partitions)
     version = max(_versions(df.sparkSession, path), default=0) + 1
-    out.write.parquet(f"{path}/version={version}")
+    writer = out.write.partitionBy(partition_by) if partition_by else out.write
+    writer.parquet(f"{path}/version={version}")
     return int(obs.get["rows"])
 
 

@@ -59,5 +59,5 @@ def test_a_record_without_its_last_fields_is_judged_by_the_load_rules(spark, tmp
         csv.writer(file).writerows([ORDER_COLUMNS, values, values[:-1], [], values[:4], [*values, "one too many"]])
     (report,) = runs.load_csv_folders(spark, {"orders": str(tmp_path / "orders")}, str(tmp_path / "wh")).collect()
     assert (report.lines_read, report.lines_loaded, report.first_bad_line) == (4, 3, 3)
-    loaded = runs.read_table(spark, str(tmp_path / "wh/raw/orders")).collect()
+    loaded = runs.Warehouse(str(tmp_path / "wh")).raw(spark, "orders").collect()
     assert sorted(str(r.rep_id) for r in loaded) == sorted([values[-1], values[-1], "None"])

@@ -37,10 +37,10 @@ def test_folder_of_files_with_their_own_headers(spark, tmp_path):
         (3, "orders", 0, 0, 0, 0, None),
         (4, "fulfillment", 3, 3, 0, 15, None),
     ]
-    loaded = {r.order_id: r for r in read_table(spark, f"{tmp_path}/wh/raw/orders").collect()}
+    loaded = {r.order_id: r for r in runs.Warehouse(f"{tmp_path}/wh").raw(spark, "orders").collect()}
     assert loaded[12].customer_name == "Two\nlines, one field"
     assert loaded[11].region == loaded[12].region == "MIDWEST"
-    (bad,) = read_table(spark, f"{tmp_path}/wh/quarantine/orders").collect()
+    (bad,) = runs.Warehouse(f"{tmp_path}/wh").quarantine(spark, "orders").collect()
     assert tuple(bad) == (2, 2, "x", "order_id_not_integer")
     warned = read_table(spark, f"{tmp_path}/wh/warnings/fulfillment").collect()
     assert sorted(tuple(r) for r in warned) == [("F-2001", 2), ("F-2001", 3)]
@@ -54,4 +54,15 @@ def test_undeclared_column_stops_the_load(spark, tmp_path):
     feeds.raw_orders = feeds.raw_orders.withColumn("surprise", F.lit(1))
     with pytest.raises(ContractError, match="undeclared column surprise"):
         runs.load_feed(spark, feeds, "orders", wh)
-    assert read_table(spark, wh.raw("orders")).count() == 1
+    assert wh.raw(spark, "orders").count() == 1
+
+
+def test_each_line_is_checked_in_one_write(spark, tmp_path):
+    """Raw rows and quarantined lines are parts of one table version, whatever the lines are like."""
+    for name, lines in {"good": [order_line()], "bad": [order_line(order_id="")], "none": []}.items():
+        data = write_exports(spark, str(tmp_path), lines, [])
+        wh, (result,) = runs.load_feeds(spark, data, str(tmp_path / "wh"), ("orders",))
+        assert (result.lines_loaded, result.lines_quarantined) == (int(name == "good"), int(name == "bad"))
+        assert (wh.raw(spark, "orders").count(), wh.quarantine(spark, "orders").count()) == (
+            result.lines_loaded, result.lines_quarantined
+        )

@@ -86,10 +86,10 @@ def test_publish_layers_replaces_and_counts(spark, tmp_path):
 def test_daily_run_reports_55_checks_and_rerun_changes_nothing(spark, tmp_path, sf_small):
     wh = str(tmp_path / "wh")
     first = spark_rows(runs.daily_reconciliation_run(spark, sf_small, wh))
-    raw = spark_rows(read_table(spark, f"{wh}/raw/fulfillment"))
+    raw = spark_rows(runs.Warehouse(wh).raw(spark, "fulfillment"))
     again = runs.daily_reconciliation_run(spark, sf_small, wh)
     assert spark_rows(again) == first and sum(first.values()) == 55
-    assert spark_rows(read_table(spark, f"{wh}/raw/fulfillment")) == raw
+    assert spark_rows(runs.Warehouse(wh).raw(spark, "fulfillment")) == raw
     checks = {(r["check_name"], r["relation"], r["column_name"]): r for r in again.collect()}
     assert checks[("raw_row_count", "raw_orders", None)]["passed"]
     assert checks[("fill_rate_not_above_one", "mart_fill_rate", "fill_rate_pct")]["severity"] == "warn"

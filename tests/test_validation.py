@@ -140,7 +140,7 @@ def test_rejecting_load_names_rules_and_keeps_previous_table(spark, tmp_path):
     message = str(err.value)
     assert "ordered_qty_not_positive on 1 lines, first at file 1 line 2" in message
     assert "region_not_allowed on 2 lines, first at file 1 line 3" in message
-    assert read_table(spark, f"{wh}/raw/orders").count() == 1
+    assert runs.Warehouse(wh).raw(spark, "orders").count() == 1
 
 
 def test_quarantining_load_replaces_whole_table(spark, tmp_path):
@@ -151,8 +151,8 @@ def test_quarantining_load_replaces_whole_table(spark, tmp_path):
     assert report["orders"]["lines_loaded"] == 1
     assert report["orders"]["lines_quarantined"] == 1
     assert report["orders"]["lines_read"] == 2
-    assert read_table(spark, f"{wh}/raw/orders").count() == 1
-    assert [r["rule"] for r in read_table(spark, f"{wh}/quarantine/orders").collect()] == ["order_id_blank"]
+    assert runs.Warehouse(wh).raw(spark, "orders").count() == 1
+    assert [r["rule"] for r in runs.Warehouse(wh).quarantine(spark, "orders").collect()] == ["order_id_blank"]
 
 
 def test_raw_contract(spark, tmp_path):
@@ -177,8 +177,8 @@ def test_loading_one_feed_leaves_the_other_raw_table_unchanged(spark, tmp_path):
     second = write_exports(spark, str(tmp_path), [order_line(), order_line(order_id="1002")], [shipment_line()])
     (row,) = runs.load_feeds_report(spark, second, wh, feeds=("orders",)).collect()
     assert row["feed"] == "orders" and row["lines_loaded"] == 2
-    assert read_table(spark, f"{wh}/raw/orders").count() == 2
-    assert read_table(spark, f"{wh}/raw/fulfillment").count() == 2
+    assert runs.Warehouse(wh).raw(spark, "orders").count() == 2
+    assert runs.Warehouse(wh).raw(spark, "fulfillment").count() == 2
     with pytest.raises(ValueError, match="non-empty subset"):
         runs.load_feeds_report(spark, second, wh, feeds=("invoices",))
 
