@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillwise.operators import quality
 from fillwise.plans.models import Models
+from fillwise.plans.runs import open_warehouse, save_quality_report
 from fillwise.sources.tables import cut_lineage
 
 
@@ -39,9 +40,12 @@ def qty_at_risk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.qty_at_risk_check(_models(spark, data_dir).unfulfilled)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared model test with its severity, observed count and outcome."""
-    return quality.quality_report(_models(spark, data_dir).relations())
+def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every declared model test with its severity, observed count and outcome.
+
+    Saves the report and, beside it, which relations are not publishable for it.
+    """
+    return save_quality_report(spark, _models(spark, data_dir).relations(), open_warehouse(spark, warehouse))
 
 
 def blocked_relations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ A warehouse folder holds everything a run writes::
     loads/orders, loads/fulfillment             checked lines, replaced whole: the raw table and the quarantine
     warnings/fulfillment                        repeated shipment ids, a row for each extra occurrence
     lines/orders, lines/fulfillment             lines of loaded CSV files, as text
-    models/<relation>                           materialised models of a build
+    models/<relation>                           materialised models of a build, its test outcomes and blocked relations
     published/<namespace>/<relation>            files behind published views
 
 Every write replaces its table, so a rerun on the same input leaves the same
@@ -92,7 +92,7 @@ class Warehouse:
         return f"{self.root}/published"
 
 
-def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
+def open_warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse((warehouse or scratch_dir(spark, "warehouse")).rstrip("/"))
 
 
@@ -156,7 +156,7 @@ def load_feeds(
     unknown = set(feeds) - set(FEED_NAMES)
     if not feeds or unknown:
         raise ValueError(f"feeds must be a non-empty subset of {FEED_NAMES}, got {feeds}")
-    wh = _warehouse(spark, warehouse)
+    wh = open_warehouse(spark, warehouse)
     source = Feeds.read(spark, data_dir)
     results = [load_feed(spark, source, f, wh, reject) for f in FEED_NAMES if f in feeds]
     return wh, results
@@ -175,7 +175,7 @@ def load_csv_folders(
     the same rules as every load. ``first_bad_line`` is the position of the
     first quarantined line among the file's data lines, from 1.
     """
-    wh = _warehouse(spark, warehouse)
+    wh = open_warehouse(spark, warehouse)
     number = F.regexp_extract("source_file", file_id, 1).cast("bigint").alias("file_id")
     columns = {"orders": (ORDER_COLUMNS, ()), "fulfillment": (FULFILLMENT_COLUMNS, FULFILLMENT_OPTIONAL)}
     lines, files = {}, {}
@@ -291,6 +291,18 @@ def materialise_models(spark: SparkSession, wh: Warehouse) -> dict[str, DataFram
     }
 
 
+def save_quality_report(spark: SparkSession, relations: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Write the outcome of every declared test, and which relations may be published; return the outcomes.
+
+    ``models/blocked_relations`` marks each relation that a failed error test
+    upstream keeps from being published, with the tests to blame.
+    """
+    replace_table(quality.quality_report(relations), wh.model("quality_report"))
+    report = read_table(spark, wh.model("quality_report"))
+    replace_table(quality.blocked_relations(report), wh.model("blocked_relations"))
+    return report
+
+
 @dataclass(frozen=True)
 class Build:
     """Outcome of a model build."""
@@ -312,8 +324,7 @@ def build_models(
     block. The match map and reconciled lines are never published.
     """
     relations = materialise_models(spark, wh)
-    replace_table(quality.quality_report(relations), wh.model("quality_report"))
-    report = read_table(spark, wh.model("quality_report"))
+    report = save_quality_report(spark, relations, wh)
     withheld = quality.withheld_relations(quality.failed_error_relations(report.collect()))
     chosen = {
         PUBLISHED[name]: relations[name] for name in PUBLISHED if name not in withheld
@@ -342,7 +353,7 @@ def build_reconciliation_models(
     if warehouse is None:
         wh, _ = load_feeds(spark, data_dir)
     else:
-        wh = _warehouse(spark, warehouse)
+        wh = open_warehouse(spark, warehouse)
     return build_models(spark, wh, durable).relations["int_orders_fulfillment_joined"]
 
 

@@ -129,11 +129,13 @@ def publish_layers(
 ) -> DataFrame:
     """Publish relations under layer namespaces such as ``staging`` and ``marts``.
 
-    ``relations`` maps ``(namespace, name)`` to a DataFrame. Each is written
-    as a new version under ``location``, and only then takes its name from an
-    earlier relation. With ``durable`` it becomes a table of the catalog and
-    ``location`` defaults to a folder of the warehouse; otherwise it becomes a
-    view and ``location`` defaults to a new scratch folder.
+    ``relations`` maps ``(namespace, name)`` to a DataFrame. They are published
+    as a group: each is written as a new version under ``location``, and once
+    all are written, the names change over from the earlier relations. A run
+    that fails while it computes or writes leaves readers on the whole earlier
+    set. With ``durable`` relations become tables of the catalog and
+    ``location`` defaults to a folder of the warehouse; otherwise they become
+    views and ``location`` defaults to a new scratch folder.
 
     Returns one row per published relation with the rows readable under its
     name after publishing.
@@ -141,19 +143,19 @@ def publish_layers(
     if location is None and durable:
         location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published"
     location = location or scratch_dir(spark, "published")
-    counts = []
+    files = {}
     for (namespace, name), df in relations.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-        qualified = f"`{namespace}`.`{name}`"
         path = f"{location.rstrip('/')}/{namespace}/{name}"
         replace_table(df, path)
+        files[namespace, name] = current_version(spark, path)
+    for (namespace, name), path in files.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
         _make_way(spark, namespace, name)
-        files = current_version(spark, path)
         if durable:
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{files}'")
+            spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
         else:
-            spark.sql(f"CREATE VIEW {qualified} AS SELECT * FROM parquet.`{files}`")
-        counts.append((namespace, name, spark.table(qualified).count()))
+            spark.sql(f"CREATE VIEW `{namespace}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    counts = [(*key, spark.table(f"`{key[0]}`.`{key[1]}`").count()) for key in files]
     return spark.createDataFrame(
         counts, "namespace string, relation string, row_count bigint"
     )
