@@ -153,20 +153,30 @@ def fill_rate_by_region(lines: DataFrame) -> DataFrame:
     )
 
 
+def _orders_of(lines: DataFrame, *keys: str) -> DataFrame:
+    """One row for each order of each of ``keys``: never_shipped, and its ordered and shipped units on linked lines.
+
+    What is counted by key afterwards is then a row for each order, not for each line.
+    """
+    linked = F.col("match_type").isin(*LINKED)
+
+    def total(column: str):
+        return F.coalesce(F.sum(F.when(linked, F.col(column))), F.lit(0)).cast("bigint")
+
+    return lines.groupBy(*keys, "order_id").agg(
+        F.bool_or(F.col("match_type") == UNMATCHED_ORDER).alias("never_shipped"),
+        total("ordered_qty").alias("ordered_qty"),
+        total("fill_qty").alias("shipped_qty"),
+    )
+
+
 def fill_rate_by_customer(lines: DataFrame) -> DataFrame:
     """Fill performance per ordering customer, with its never-shipped order count."""
-    linked = F.col("match_type").isin(*LINKED)
-    sums = lines.where(F.col("customer_code").isNotNull()).groupBy("customer_code").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(
-            F.when(F.col("match_type") == UNMATCHED_ORDER, F.col("order_id"))
-        ).alias("unfulfilled_orders"),
-        F.coalesce(F.sum(F.when(linked, F.col("ordered_qty"))), F.lit(0))
-        .cast("bigint")
-        .alias("total_ordered_qty"),
-        F.coalesce(F.sum(F.when(linked, F.col("fill_qty"))), F.lit(0))
-        .cast("bigint")
-        .alias("total_shipped_qty"),
+    sums = _orders_of(lines.where(F.col("customer_code").isNotNull()), "customer_code").groupBy("customer_code").agg(
+        F.count("order_id").alias("orders"),
+        F.count_if("never_shipped").alias("unfulfilled_orders"),
+        F.sum("ordered_qty").alias("total_ordered_qty"),
+        F.sum("shipped_qty").alias("total_shipped_qty"),
     )
     return sums.select(
         "customer_code",
@@ -183,19 +193,13 @@ def fill_rate_by_rep(lines: DataFrame) -> DataFrame:
 
     Orders without a rep are grouped under a NULL rep_id.
     """
-    linked = F.col("match_type").isin(*LINKED)
-    sums = lines.where(F.col("order_id").isNotNull()).groupBy("rep_id").agg(
+    orders = _orders_of(lines.where(F.col("order_id").isNotNull()), "rep_id", "customer_code")
+    sums = orders.groupBy("rep_id").agg(
         F.count_distinct("customer_code").alias("customers"),
         F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(
-            F.when(F.col("match_type") == UNMATCHED_ORDER, F.col("order_id"))
-        ).alias("unfulfilled_orders"),
-        F.coalesce(F.sum(F.when(linked, F.col("ordered_qty"))), F.lit(0))
-        .cast("bigint")
-        .alias("total_ordered_qty"),
-        F.coalesce(F.sum(F.when(linked, F.col("fill_qty"))), F.lit(0))
-        .cast("bigint")
-        .alias("total_shipped_qty"),
+        F.count_distinct(F.when(F.col("never_shipped"), F.col("order_id"))).alias("unfulfilled_orders"),
+        F.sum("ordered_qty").alias("total_ordered_qty"),
+        F.sum("shipped_qty").alias("total_shipped_qty"),
     )
     return sums.select(
         "rep_id",
