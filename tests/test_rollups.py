@@ -57,5 +57,5 @@ def test_an_order_with_a_third_of_all_shipments(spark):
         "concat('F', id) AS fulfillment_id", "if(id % 3 = 0, 7, id % 280) AS order_ref", "'X' AS canonical_sku"
     )
     found = matching.match_map(orders, shipments)
-    assert found.where("order_id = 7").groupBy("match_type").count().collect() == [("direct", 302)]
+    assert found.where("order_id = 7").groupBy("match_type").count().collect() == [("direct", 303)]
     assert found.where("match_type = 'unmatched_order'").count() == 20
