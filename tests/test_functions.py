@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,24 +21,26 @@ def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).first()["r"]
 
 
-@pytest.mark.parametrize(
-    "text,expected",
-    [
-        ("2024-01-15", dt.date(2024, 1, 15)),
-        ("01/15/2024", dt.date(2024, 1, 15)),
-        ("1/5/2024", dt.date(2024, 1, 5)),
-        ("2025-1-9", dt.date(2025, 1, 9)),
-        ("15-01-2024", None),
-        ("not-a-date", None),
-        ("2025-02-30", None),
-        ("03/04/25", None),
-        ("2025/03/04", None),
-        ("12345-01-01", None),
-        (None, None),
-    ],
-)
-def test_normalize_date(spark, text, expected):
-    assert one(spark, normalize_date, text) == expected
+def results(spark, expr, values):
+    """The result of ``expr`` for each of several texts, in one job."""
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", expr(F.col("v")).alias("r"))
+    return {r.v: r.r for r in rows.collect()}
+
+
+def test_every_day_reads_back_from_each_way_to_write_it(spark):
+    expected = {}
+    for days in range(0, 1500, 37):
+        day = dt.date(2023, 12, 29) + dt.timedelta(days)
+        y, m, d = day.year, day.month, day.day
+        for text in (f"{y}-{m:02}-{d:02}", f"{y}-{m}-{d}", f"{m:02}/{d:02}/{y}", f"{m}/{d}/{y}"):
+            expected[text] = day
+    assert results(spark, normalize_date, expected) == expected
+
+
+def test_no_date_comes_from_other_orders_impossible_days_or_text(spark):
+    texts = ["31/12/2026", "31-12-2026", "2027-02-29", "6/31/2026", "2026-13-01", "7/8/26", "2026/07/08", "20260708",
+             "20267-07-08", "July 8, 2026", "2026-07", "", None]
+    assert results(spark, normalize_date, texts) == dict.fromkeys(texts)
 
 
 def test_date_format_label(spark):
@@ -92,16 +95,18 @@ def test_normalize_sku(spark, code, expected):
     assert one(spark, normalize_sku, code) == expected
 
 
-@pytest.mark.parametrize(
-    "text,expected",
-    [
-        ("true", True), ("tRuE", True), ("1", True), ("yEs", True), (" Yes ", True),
-        ("false", False), ("fALSe", False), ("0", False), ("nO", False),
-        ("", None), ("  ", None), ("perhaps", None), ("2", None), ("truely", None), (None, None),
-    ],
-)
-def test_parse_flag(spark, text, expected):
-    assert one(spark, parse_flag, text) == expected
+def test_flags_read_in_every_letter_case_and_padding(spark):
+    expected = {}
+    for word, flag in {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}.items():
+        for cases in itertools.product(*({c.lower(), c.upper()} for c in word)):
+            expected["".join(cases)] = flag
+        expected[f" \t{word}  "] = flag
+    assert results(spark, parse_flag, expected) == expected
+
+
+def test_other_text_is_no_flag(spark):
+    texts = ["delivered", "y e s", "trueno", "10", "-1", "01", "   ", "", None]
+    assert results(spark, parse_flag, texts) == dict.fromkeys(texts)
 
 
 def test_keyword_flag_is_case_insensitive_and_null_preserving(spark):
