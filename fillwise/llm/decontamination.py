@@ -8,13 +8,16 @@ and window then decides.
 
 A shingle weighs less the more items have it. Only windows that share a
 shingle with an item are fingerprinted: any other has similarity 0.
+
+Words are runs of letters and digits; in scripts without spaces every character
+is a word. An item of fewer than ``SHINGLE_WORDS`` words is one shingle of all its
+words, so a document has it where they stand in a row.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,70 +25,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from fillwise.llm.frames import free_names
-from fillwise.llm.texts import Words, shingles, slices, words
+from fillwise.llm.frames import free_names, written
+from fillwise.llm.texts import character_word_hashes, shingles, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two texts of similarity 0.8 differ in about 10 of 64 bits, seldom in more than 18.
 RADIUS = 18
 BLOCKS = 8
-#: Benchmark text that a task holds at once; a larger benchmark takes several passes.
+#: Benchmark text and items that the program and each task hold at once; a larger benchmark takes several passes.
 MOST_BYTES = 8 << 20
+MOST_ITEMS = 20_000
 
 _NEAR = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)).astype(np.int8) <= RADIUS // BLOCKS
 _TABLE = 1 << 20
+#: Shingles whose bits are weighed at once, and pairs of window and item that are compared at once.
+_BLOCK = 1 << 14
+_PAIRS = 1 << 22
 
 
-def simhash(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Fingerprints of the runs of ``size`` shingles that begin at ``starts``."""
-    signs = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    votes = np.zeros((len(hashes) + 1, 64))
-    np.cumsum((2.0 * signs - 1) * weights[:, None], axis=0, out=votes[1:])
-    ones = votes[starts + size] - votes[starts] > 1e-9
-    return np.packbits(ones, axis=1, bitorder="little").view("<u8")[:, 0]
-
-
-def similarity(a: np.ndarray, b: np.ndarray, weight: dict[int, float], other: float) -> float:
-    """Weighted Jaccard similarity of two multisets of shingles."""
-    x, y = Counter(a.tolist()), Counter(b.tolist())
-    both = sum(weight.get(h, other) * n for h, n in (x & y).items())
-    return both / sum(weight.get(h, other) * n for h, n in (x | y).items())
+class BenchmarkIndex:
+    """Fingerprints, block index and shingles of benchmark items.
 
+    ``shingles`` has the hashes of each item's shingles of ``width`` words, at
+    least one. Weights are whole numbers, so sums over long windows are exact.
+    """
 
-@dataclass
-class BenchmarkIndex:
-    """Fingerprints, block index and shingles of benchmark items."""
-
-    ids: list[int]
-    shingles: list[np.ndarray]
-    weight: dict[int, float] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.having = Counter(h for s in self.shingles for h in set(s.tolist()))
-        count = max(len(self.ids), 1)
-        self.weight = {h: np.log1p(count / n) for h, n in self.having.items()}
-        self.other = float(np.log1p(count))
-        self.size = np.array([len(s) for s in self.shingles], np.int64)
-        self.prints = np.array(
-            [simhash(s, self.weights(s), np.zeros(1, np.int64), len(s))[0] for s in self.shingles], np.uint64
-        )
+    def __init__(self, ids: list[int], own: list[np.ndarray], width: int = SHINGLE_WORDS) -> None:
+        self.ids = ids
+        self.width = width
+        self.size = np.array([len(s) for s in own], np.int64)
+        shingle, item = np.concatenate(own), np.repeat(np.arange(len(ids)), self.size)
+        order = np.lexsort((item, shingle))
+        shingle, item = shingle[order], item[order]
+        first = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (item[1:] != item[:-1])))
+        #: Every different shingle of every item, by shingle, and how often the item has it.
+        self.shingle, self.item = shingle[first], item[first]
+        self.times = np.diff(np.append(first, len(shingle)))
+        self.known, having = np.unique(self.shingle, return_counts=True)
+        self.weight = np.rint(1000 * np.log1p(len(ids) / having)).astype(np.int64)
+        self.other = int(np.rint(1000 * np.log1p(len(ids))))
+        self.by_item = np.argsort(self.item, kind="stable")
+        self.item_first = np.searchsorted(self.item[self.by_item], np.arange(len(ids) + 1))
+        self.total = np.array([self.weights(s).sum() for s in own])
+        self.prints = np.array([next(self.window_prints(s, 0, 1, len(s)))[1][0] for s in own], np.uint64)
+
+    @cached_property
+    def near(self) -> np.ndarray:
+        """For each block and each value of it, the items near that value."""
         octets = self.prints.astype("<u8").view(np.uint8).reshape(-1, BLOCKS)
-        #: For each block and each value of it, the items near that value.
-        self.near = np.stack([_NEAR[:, octets[:, b]] for b in range(BLOCKS)])
-        self.known = np.array(sorted(self.having), np.uint64)
-        self.table = np.zeros(_TABLE, bool)
-        self.table[self.known % np.uint64(_TABLE)] = True
-        self.items_with: dict[int, list[int]] = {}
-        for item, found in enumerate(self.shingles):
-            for h in set(found.tolist()):
-                self.items_with.setdefault(h, []).append(item)
-
-    def weights(self, hashes: np.ndarray) -> np.ndarray:
-        return np.array([self.weight.get(h, self.other) for h in hashes.tolist()])
-
-    def within(self, prints: np.ndarray, items: np.ndarray) -> list[tuple[int, int, int]]:
-        """(distance, window, item) of all ``items`` within the radius of ``prints``, nearest first.
+        return np.stack([_NEAR[:, octets[:, b]] for b in range(BLOCKS)])
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Whether any known shingle has a given remainder, to pass over most others quickly."""
+        table = np.zeros(_TABLE, bool)
+        table[self.known % np.uint64(_TABLE)] = True
+        return table
+
+    def hits(self, found: np.ndarray) -> np.ndarray:
+        """Places of the shingles in ``found`` that items have."""
+        maybe = np.flatnonzero(self.table[found % np.uint64(_TABLE)])
+        return maybe[np.isin(found[maybe], self.known)]
+
+    def weights(self, found: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
+        return np.where(self.known[place] == found, self.weight[place], self.other)
+
+    def _votes(self, found: np.ndarray) -> np.ndarray:
+        """For each shingle its weight in every bit that its hash has, and minus its weight in the others."""
+        bits = np.unpackbits(found.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        return (2 * bits.astype(np.int64) - 1) * self.weights(found)[:, None]
+
+    def window_prints(
+        self, found: np.ndarray, begin: int, end: int, size: int, block: int = _BLOCK
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Fingerprints of the windows of ``size`` shingles that start from ``begin`` to before ``end``.
+
+        They come in blocks, each with its first start. A window's votes are
+        those of the one before, less the shingle it leaves, plus the one it takes in.
+        """
+        votes = np.zeros(64, np.int64)
+        for at in range(begin, begin + size, block):
+            votes += self._votes(found[at : min(at + block, begin + size)]).sum(axis=0)
+        for at in range(begin, end, block):
+            until = min(at + block, end)
+            last = min(until, len(found) - size)
+            change = self._votes(found[at + size : last + size]) - self._votes(found[at:last])
+            every = np.concatenate([votes[None], votes + np.cumsum(change, axis=0)])
+            votes = every[-1]
+            yield at, np.packbits(every[: until - at] > 0, axis=1, bitorder="little").view("<u8")[:, 0]
+
+    def within(self, prints: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """(distance, window, item) of all ``items`` within the radius of ``prints``, one row each.
 
         If two fingerprints differ in at most RADIUS bits, some of their
         BLOCKS blocks differ in at most RADIUS // BLOCKS.
@@ -97,72 +129,97 @@ class BenchmarkIndex:
         window, item = np.nonzero(meets)
         apart = np.bitwise_count(prints[window] ^ self.prints[items[item]])
         near = apart <= RADIUS
-        return sorted(zip(apart[near].tolist(), window[near].tolist(), items[item[near]].tolist()))
+        return np.stack([apart[near].astype(np.int64), window[near], items[item[near]]], axis=1)
+
+    def similarities(self, found: np.ndarray, starts: np.ndarray, size: int, item: int) -> np.ndarray:
+        """Weighted Jaccard similarity, repeats counted, of an item and the windows at ascending ``starts``.
+
+        If the item has a shingle n times, a window shares the first n of its
+        own. So one at place p counts for the windows that start after the
+        n-th before it, and all of these sums come from two sorted lists.
+        """
+        own = self.by_item[self.item_first[item] : self.item_first[item + 1]]
+        part = found[starts[0] : starts[-1] + size]
+        which = np.minimum(np.searchsorted(self.shingle[own], part), len(own) - 1)
+        places = np.flatnonzero(self.shingle[own][which] == part)
+        which = which[places]
+        order = np.argsort(which, kind="stable")
+        rank = np.arange(len(order)) - self.times[own][which[order]]
+        same = (rank >= 0) & (which[order][np.maximum(rank, 0)] == which[order])
+        earlier = np.where(same, places[order][np.maximum(rank, 0)], -1)
+        opens = np.maximum(earlier + 1, places[order] - size + 1)
+        weight = self.weights(part)
+        by_open = np.argsort(opens, kind="stable")
+        opened = np.append(0, np.cumsum(weight[places[order][by_open]]))
+        closed = np.append(0, np.cumsum(weight[places]))
+        at = starts - starts[0]
+        both = opened[np.searchsorted(opens[by_open], at, side="right")] - closed[np.searchsorted(places, at)]
+        sums = np.append(0, np.cumsum(weight))
+        return both / (sums[at + size] - sums[at] + self.total[item] - both)
 
     def leaks(self, found: np.ndarray, hits: np.ndarray) -> list[tuple[int, int, int, int, float]]:
         """(item_id, first word, words, distance, similarity) of the items in one document.
 
         ``found`` has the document's shingles, ``hits`` the places of those
         that items have. Each item is reported with its nearest window that
-        is similar enough.
+        is similar enough, the first of several.
         """
-        touched: dict[int, set[int]] = {}  # items of one size share their windows
-        for place in hits.tolist():
-            for item in self.items_with[int(found[place])]:
-                touched.setdefault(int(self.size[item]), set()).add(item)
-        out = []
-        for size, items in sorted(touched.items()):
-            size_here = min(size, len(found))
-            spans = hits[:, None] - np.arange(size_here)
-            starts = np.unique(spans[(spans >= 0) & (spans <= len(found) - size_here)])
-            groups = np.split(starts, np.flatnonzero(np.diff(starts) > size_here) + 1)
-            near: list[tuple[int, int, int]] = []
-            for group in groups:
-                part = found[group[0] : group[-1] + size_here]
-                prints = simhash(part, self.weights(part), group - group[0], size_here)
-                near += [
-                    (apart, int(group[w]), item)
-                    for apart, w, item in self.within(prints, np.array(sorted(items)))
-                ]
-            done: set[int] = set()
-            for apart, start, item in sorted(near):
-                if item not in done:
-                    alike = similarity(
-                        found[start : start + size_here], self.shingles[item], self.weight, self.other
-                    )
-                    if alike >= SIMILARITY:
-                        done.add(item)
-                        out.append((self.ids[item], start, size_here + SHINGLE_WORDS - 1, apart, alike))
-        return sorted(out)
-
-
-def _text_shingles(found: Words, row: int) -> np.ndarray:
-    own = found.hashes[found.of(row)]
-    return shingles(own, min(SHINGLE_WORDS, max(len(own), 1)))
-
-
-def benchmark_indexes(benchmark: DataFrame, most_bytes: int = MOST_BYTES) -> Iterator[BenchmarkIndex]:
-    """Indexes over all items of ``benchmark`` (item_id, text), each over at most ``most_bytes`` of text.
-
-    Items of fewer than five words cannot be told from chance and are left
-    out. 
+        here = np.unique(found[hits])
+        bounds = zip(np.searchsorted(self.shingle, here), np.searchsorted(self.shingle, here, side="right"))
+        touched = np.unique(np.concatenate([self.item[a:b] for a, b in bounds]))
+        best: dict[int, tuple[int, int, int, float]] = {}
+        for size in np.unique(self.size[touched]).tolist():  # items of one size share their windows
+            items = touched[self.size[touched] == size]
+            size = min(size, len(found))
+            first, last = np.maximum(hits - size + 1, 0), np.minimum(hits, len(found) - size)
+            gaps = np.flatnonzero(first[1:] > last[:-1] + 1)
+            ranges = zip(first[np.append(0, gaps + 1)].tolist(), last[np.append(gaps, len(hits) - 1)].tolist())
+            block = max(min(_BLOCK, _PAIRS // len(items)), 1)
+            for begin, end in ranges:
+                for at, prints in self.window_prints(found, begin, end + 1, size, block):
+                    self._keep_best(best, found, at, size, self.within(prints, items))
+        return sorted((self.ids[item], start, words, apart, alike) for item, (apart, start, words, alike) in best.items())
+
+    def _keep_best(self, best: dict, found: np.ndarray, at: int, size: int, near: np.ndarray) -> None:
+        """Let ``best`` have each item's nearest similar window, given the rows of :meth:`within` for one block."""
+        near = near[np.argsort(near[:, 2], kind="stable")]
+        for rows in np.split(near, np.flatnonzero(np.diff(near[:, 2])) + 1) if len(near) else []:
+            item = int(rows[0, 2])
+            alike = self.similarities(found, at + rows[:, 1], size, item)
+            enough = np.flatnonzero(alike >= SIMILARITY)
+            if len(enough):
+                row = enough[np.argmin(rows[enough, 0])]
+                new = (int(rows[row, 0]), int(at + rows[row, 1]), size + self.width - 1, float(alike[row]))
+                best[item] = min(best.get(item, new), new)
+
+
+def benchmark_parts(
+    benchmark: DataFrame, most_bytes: int = MOST_BYTES, most_items: int = MOST_ITEMS
+) -> Iterator[list[BenchmarkIndex]]:
+    """All items of ``benchmark`` (item_id, text) in parts of bounded size.
+
+    A part has one index for each length of shingles. An item that is larger
+    than ``most_bytes`` is a part of its own. Items without any word, id or text are
+    left out, as no document can contain them.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    ids: list[int] = []
-    own: list[np.ndarray] = []
-    size = 0
+    part: dict[int, tuple[list[int], list[np.ndarray]]] = {}
+    size = count = 0
     for row in items.orderBy("item_id", "text").toLocalIterator():
-        found = words(pa.array([row.text]))
-        if len(found.hashes) < SHINGLE_WORDS:
+        hashes, _ = character_word_hashes(pa.array([row.text]))
+        if not len(hashes):
             continue
-        if ids and size + len(row.text) > most_bytes:
-            yield BenchmarkIndex(ids, own)
-            ids, own, size = [], [], 0
+        if part and (size + len(row.text) > most_bytes or count == most_items):
+            yield [BenchmarkIndex(*own, width) for width, own in part.items()]
+            part, size, count = {}, 0, 0
+        width = min(SHINGLE_WORDS, len(hashes))
+        ids, own = part.setdefault(width, ([], []))
         ids.append(row.item_id)
-        own.append(_text_shingles(found, 0))
+        own.append(shingles(hashes, width))
         size += len(row.text)
-    if ids:
-        yield BenchmarkIndex(ids, own)
+        count += 1
+    if part:
+        yield [BenchmarkIndex(*own, width) for width, own in part.items()]
 
 
 _LEAKS = "array<struct<item_id: long, first_word: long, words: long, distance: int, similarity: double>>"
@@ -179,43 +236,60 @@ _LEAK_TYPE = pa.list_(
 )
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, result: str) -> DataFrame:
-    """``docs`` with an array ``result`` of the benchmark items found in ``text``, empty where there is none."""
-    found = [_leak_column(index) for index in benchmark_indexes(benchmark)]
-    column = F.concat(*(f(F.col("text")) for f in found)) if found else F.array().cast(_LEAKS)
-    return docs.withColumn(result, column)
+def _leak_column(part: list[BenchmarkIndex]):
+    """A function of texts to the items of ``part`` found in each, an empty array where there is none."""
 
-
-def _leak_column(index: BenchmarkIndex):
     @arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
         out: list[list] = []
-        for part in slices(texts):
-            found = words(texts[part])
-            every = shingles(found.hashes, SHINGLE_WORDS)
-            hits = np.flatnonzero(index.table[every % np.uint64(_TABLE)])
-            hits = hits[np.isin(every[hits], index.known)]
-            first = np.searchsorted(hits, found.first)
-            for row in range(part.stop - part.start):
-                begin, end = int(found.first[row]), int(found.first[row + 1]) - SHINGLE_WORDS + 1
-                own = hits[first[row] : first[row + 1]]
-                own = own[own < end] - begin  # not into the next text
-                out.append(index.leaks(every[begin:end], own) if len(own) else [])
+        for rows in slices(texts):
+            hashes, first = character_word_hashes(texts[rows])
+            found: list[list] = [[] for _ in range(rows.stop - rows.start)]
+            for index in part:
+                every = shingles(hashes, index.width)
+                hits = index.hits(every)
+                owner = np.searchsorted(first, hits, side="right") - 1
+                whole = hits + index.width <= first[owner + 1]  # not into the next text
+                hits, owner = hits[whole], owner[whole]
+                for row in np.unique(owner).tolist():
+                    begin, end = int(first[row]), int(first[row + 1]) - index.width + 1
+                    found[row] += index.leaks(every[begin:end], hits[owner == row] - begin)
+            out += found
         return pa.array([[dict(zip(_LEAK_TYPE.value_type.names, x)) for x in row] for row in out], _LEAK_TYPE)
 
     return leaks
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _with_last(parts: Iterator[list[BenchmarkIndex]]) -> Iterator[tuple[list[BenchmarkIndex], bool]]:
+    """Each part and whether it is the last."""
+    part = next(parts, None)
+    while part is not None:
+        following = next(parts, None)
+        yield part, following is None
+        part = following
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, most_bytes: int = MOST_BYTES) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
-    Columns doc_id, item_id, first_word, words, distance and similarity.
+    Columns doc_id, item_id, first_word, words, distance and similarity. A
+    benchmark of more than ``most_bytes`` takes one pass over ``docs`` for each part of it.
     """
     (leaks,) = free_names(["doc_id", "text"], "leaks")
-    return with_leaks(docs.select("doc_id", "text"), benchmark, leaks).select("doc_id", F.inline(leaks))
+    docs = docs.select("doc_id", "text")
+    passes = []
+    for part, last in _with_last(benchmark_parts(benchmark, most_bytes)):
+        rows = docs.withColumn(leaks, _leak_column(part)("text")).select("doc_id", F.inline(leaks))
+        passes.append(rows if last else written(rows, "leaks"))
+    if not passes:
+        return docs.select("doc_id", F.inline(F.array().cast(_LEAKS)))
+    return reduce(DataFrame.unionByName, passes)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, most_bytes: int = MOST_BYTES) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, columns unchanged."""
     (leaks,) = free_names(docs, "leaks")
-    return with_leaks(docs, benchmark, leaks).where(F.size(leaks) == 0).drop(leaks)
+    for part, last in _with_last(benchmark_parts(benchmark, most_bytes)):
+        docs = docs.withColumn(leaks, _leak_column(part)("text")).where(F.size(leaks) == 0).drop(leaks)
+        docs = docs if last else written(docs, "uncontaminated")
+    return docs

@@ -104,15 +104,21 @@ def words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
 
     The hash of a word is a polynomial in its bytes modulo 2**64, mixed.
     """
-    data, bounds = text_bytes(texts)
+    return _words(*text_bytes(texts), word_bytes, by_character=False)
+
+
+def _words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray, by_character: bool) -> Words:
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(bounds), np.int64), np.zeros(0, np.uint64))
     inside = word_bytes[data]
+    alone = _lone_characters(data, inside) if by_character else None
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
     edges = bounds[(bounds > 0) & (bounds < len(data))]  # a word never spans two texts
+    if alone is not None:
+        edges = np.union1d(edges, alone)
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
@@ -127,6 +133,57 @@ def words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
     return Words(data, start, end, first, mix(hashes))
 
 
+def _lone_characters(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Where characters of three bytes and more begin or end, leaving their punctuation out of ``inside``."""
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return lead
+    second = data[lead + 1]
+    # General punctuation (U+2000 to U+207F) and that of Chinese and Japanese (U+3000 to U+303F).
+    marks = ((data[lead] == 0xE2) & (second <= 0x81)) | ((data[lead] == 0xE3) & (second == 0x80))
+    for k in range(3):
+        inside[lead[marks] + k] = False
+    edges = np.union1d(lead, lead + np.where(data[lead] >= 0xF0, 4, 3))
+    return edges[(edges > 0) & (edges < len(data))]
+
+
+def character_word_hashes(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of ``texts`` with scripts without spaces split into characters.
+
+    Every character of three bytes and more in UTF-8 is a word of its own, so
+    that a Chinese or Thai text has as many words as characters. Returns the
+    hashes and the n + 1 bounds of the texts in them. A long text is cut
+    between words, and needs little more memory than its hashes.
+    """
+    data, bounds = text_bytes(texts)
+    if len(data) <= most_bytes:
+        found = _words(data, bounds, ALPHANUMERIC, by_character=True)
+        return found.hashes, found.first
+    hashes, first = [np.zeros(0, np.uint64)], [0]
+    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        count = 0
+        while begin < end:
+            cut = _word_edge(data, begin, end, most_bytes)
+            piece = data[begin:cut]
+            hashes.append(_words(piece, np.array([0, len(piece)]), ALPHANUMERIC, by_character=True).hashes)
+            count += len(hashes[-1])
+            begin = cut
+        first.append(first[-1] + count)
+    return np.concatenate(hashes), np.array(first, np.int64)
+
+
+def _word_edge(data: np.ndarray, begin: int, end: int, most_bytes: int) -> int:
+    """A place after ``begin``, at most ``most_bytes`` on unless one word is longer, where no word goes on."""
+    reach = most_bytes
+    while begin + reach < end:
+        piece = data[begin + 1 : begin + reach]
+        edges = np.flatnonzero(~ALPHANUMERIC[piece] | (piece >= 0xE0))
+        if len(edges):
+            return begin + 1 + int(edges[-1])
+        reach *= 2
+    return end
+
+
 def word_hash(word: str) -> int:
     """The hash that :func:`words` gives ``word``."""
     return int(words(pa.array([word]), np.ones(256, bool)).hashes[0])
