@@ -2,7 +2,7 @@
 
 A check reports ``(check_name, relation, column_name, severity, observed,
 passed)``. Checks over the same relation share one aggregate (NULL counts,
-out-of-list values, range violations); each uniqueness test is one grouped
+out-of-list values, range violations); all uniqueness tests share one grouped
 count. Every check is reported whether it passes or not.
 """
 
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fillwise.operators.matching import MATCH_TYPES
 from fillwise.operators.validation import CARRIERS, DEFAULT_REGION, REGIONS
@@ -91,24 +92,6 @@ def aggregate_checks(df: DataFrame, relation: str, checks: list[AggCheck]) -> Da
     )
 
 
-def unique_check(df: DataFrame, relation: str, column: str) -> DataFrame:
-    """Distinct non-NULL values of ``column`` that occur on more than one row."""
-    repeated = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-    )
-    return repeated.agg(F.count(F.lit(1)).cast("bigint").alias("observed")).select(
-        F.lit("unique").alias("check_name"),
-        F.lit(relation).alias("relation"),
-        F.lit(column).alias("column_name"),
-        F.lit(ERROR).alias("severity"),
-        "observed",
-        (F.col("observed") == 0).alias("passed"),
-    )
-
-
 # Declared not-null tests per relation.
 NOT_NULL_TESTS = {
     "raw_orders": ("order_id", "customer_code", "product_code", "ordered_qty", "order_date"),
@@ -192,8 +175,44 @@ def not_null_checks(relations: dict[str, DataFrame]) -> DataFrame:
 
 
 def unique_checks(relations: dict[str, DataFrame]) -> DataFrame:
-    """The declared uniqueness tests."""
-    return _union([unique_check(relations[rel], rel, col) for rel, col in UNIQUE_TESTS])
+    """The declared uniqueness tests: distinct non-NULL values that occur on more than one row."""
+    return repeated_values(relations, UNIQUE_TESTS)
+
+
+def repeated_values(relations: dict[str, DataFrame], keys: tuple[tuple[str, str], ...]) -> DataFrame:
+    """One uniqueness check for each (relation, column) of ``keys``, counted together.
+
+    The values of all columns go through one shuffle, each with the number of
+    its test and nothing else of its row. Whole numbers stay numbers there;
+    other values are compared as text.
+    """
+    values = []
+    for test, (relation, column) in enumerate(keys):
+        df = relations[relation].where(F.col(column).isNotNull())
+        whole = isinstance(df.schema[column].dataType, IntegralType)
+        values.append(
+            df.select(
+                F.lit(test).alias("test"),
+                (F.col(column) if whole else F.lit(None)).cast("bigint").alias("number"),
+                (F.lit(None) if whole else F.col(column)).cast("string").alias("text"),
+            )
+        )
+    repeated = _union(values).groupBy("test", "number", "text").count().where("count > 1")
+    checks = [
+        F.struct(
+            F.lit("unique").alias("check_name"),
+            F.lit(relation).alias("relation"),
+            F.lit(column).alias("column_name"),
+            F.lit(ERROR).alias("severity"),
+            F.count_if(F.col("test") == test).alias("observed"),
+        )
+        for test, (relation, column) in enumerate(keys)
+    ]
+    return (
+        repeated.agg(F.array(*checks).alias("checks"))
+        .select(F.inline("checks"))
+        .withColumn("passed", F.col("observed") == 0)
+    )
 
 
 def accepted_values_checks(relations: dict[str, DataFrame]) -> DataFrame:
@@ -212,7 +231,7 @@ def qty_at_risk_check(unfulfilled: DataFrame) -> DataFrame:
 
 
 def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
-    """Every declared model test, one aggregate per relation plus one per unique key.
+    """Every declared model test, one aggregate per relation plus one for all unique keys.
 
     Not-null, accepted-value and range tests of a relation share its
     aggregate, so each relation is scanned once for them.
@@ -225,8 +244,7 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
     per_relation["mart_fill_rate"].extend(fill_rate_bounds())
     per_relation["mart_unfulfilled_orders"].extend(qty_at_risk_positive())
     frames = [aggregate_checks(relations[rel], rel, checks) for rel, checks in per_relation.items()]
-    frames += [unique_check(relations[rel], rel, col) for rel, col in UNIQUE_TESTS]
-    return _union(frames)
+    return _union([*frames, unique_checks(relations)])
 
 
 # Relations each model is built from.

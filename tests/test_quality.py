@@ -68,6 +68,20 @@ def test_every_declared_test_finds_its_planted_fault(relations):
     assert report["mart_unfulfilled_orders", "qty_at_risk", "qty_at_risk_positive"] == 2
 
 
+def test_unique_values_are_counted_in_one_wide_shuffle(relations):
+    report = quality.unique_checks(relations)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert observed(report) == {
+        (relation, column, "unique"): sum(
+            row["count"] > 1 and row[column] is not None for row in relations[relation].groupBy(column).count().collect()
+        )
+        for relation, column in quality.UNIQUE_TESTS
+    }
+    none = quality.unique_checks({name: df.limit(0) for name, df in relations.items()}).collect()
+    assert [(r.observed, r.passed) for r in none] == [(0, True)] * 6
+
+
 def test_run_checks_count_missing_keys_and_empty_tables(relations):
     names = ("raw_orders", "raw_fulfillment", "stg_orders", "stg_fulfillment")
     report = quality.run_checks(relations["raw_orders"].limit(0), *(relations[n] for n in names[1:])).collect()
