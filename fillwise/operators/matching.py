@@ -18,7 +18,9 @@ rather than as joins followed by anti-joins:
   NULL references never pile into one shuffle partition;
 * staged orders may repeat an order_id; where the definitions pair a
   shipment with every row of its order, the pairing is produced by
-  repeating the linked row by the known row count.
+  repeating the linked row by the known row count;
+* one order or SKU may have a large part of all shipments: the joins that carry
+  shipment rows find such keys first and spread them over several tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillwise.functions import default_value, safe_ratio
+from fillwise.operators.skew import rows_per_key, spread_join
 
 DIRECT = "direct"
 INFERRED = "inferred"
@@ -151,10 +154,12 @@ def shipment_links(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     shipment has a reference).
     """
     keys = order_keys(orders)
-    referenced = shipments.where(F.col("order_ref").isNotNull()).join(
+    referenced = spread_join(
+        shipments.where(F.col("order_ref").isNotNull()),
         keys.select(F.col("order_id").alias("order_ref"), F.col("order_rows").alias("_rows")),
         "order_ref",
-        "left",
+        row_id="fulfillment_id",
+        how="left",
     )
     referenced = referenced.select(
         *shipments.columns,
@@ -169,8 +174,8 @@ def shipment_links(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     # An order may have rows of several SKUs; a link counts all of them.
     rows_of = order_keys(orders).withColumnRenamed("order_id", "only_order_id")
     per_sku = sku_candidates(open_orders(orders, shipments)).join(rows_of, "only_order_id", "left")
-    unreferenced = shipments.where(F.col("order_ref").isNull()).join(
-        per_sku, "canonical_sku", "left"
+    unreferenced = spread_join(
+        shipments.where(F.col("order_ref").isNull()), per_sku, "canonical_sku", row_id="fulfillment_id", how="left"
     )
     single = F.col("candidates") == 1
     unreferenced = unreferenced.select(
@@ -250,9 +255,14 @@ def reconciled_lines_from_links(orders: DataFrame, links: DataFrame) -> DataFram
     linked = _linked(links).select(
         F.col("link_order_id").alias("order_id"), "map_rows", "match_type", *SHIPMENT_LINE_COLUMNS
     )
-    linked_lines = repeat(linked.join(orders, "order_id"), "map_rows")
-    keys = order_keys(orders)
-    unmatched_keys = keys.join(linked.select("order_id").distinct(), "order_id", "left_anti")
+    # One count of the linked rows finds both the frequent orders and those without any.
+    counts = rows_per_key(linked, "order_id")
+    linked_lines = repeat(
+        spread_join(linked, orders, "order_id", row_id="fulfillment_id", counts=counts), "map_rows"
+    )
+    unmatched_keys = (
+        order_keys(orders).join(counts, "order_id", "left").where(F.col("key_rows").isNull()).drop("key_rows")
+    )
     order_lines = repeat(orders.join(unmatched_keys, "order_id"), "order_rows").select(
         F.lit(UNMATCHED_ORDER).alias("match_type"),
         *ORDER_COLUMNS,
