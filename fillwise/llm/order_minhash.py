@@ -8,8 +8,13 @@ where both contain the same selected k-mers in the same order, as texts a small
 edit distance apart do; moving a passage changes tuples, which a plain MinHash
 would not notice.
 
+Words end at white space. Scripts that put no spaces between words are split into
+characters, and very long words after certain characters, so that an edit changes
+the k-mers around it alone there too.
+
 Everything is built from Spark's own functions. A k-mer and its place share a
-number of 64 bits, 40 for the hash and 24 for the place.
+number of 64 bits, 33 for the hash and 31 for the place, which is enough for the
+longest text that Spark can hold.
 """
 
 from __future__ import annotations
@@ -21,7 +26,15 @@ from pyspark.sql import functions as F
 
 #: Selected k-mers of a text, and so the most tuples of its fingerprint.
 SELECTED = 64
-_PLACE_BITS = 24
+#: A character of a script without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Characters of a word that stay together however long it is.
+WHOLE_WORD = 64
+_LONG = rf"[^ ]{{{WHOLE_WORD}}}"
+_WORD_ENDS = (
+    rf"(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})|(?<={_LONG}[aeiouAEIOU05\p{{Punct}}])(?=[^ ])"
+)
+_PLACE_BITS = 31
 _PLACE = (1 << _PLACE_BITS) - 1
 #: Documents sorted in one task.
 BUCKET_ROWS = 2000
@@ -41,9 +54,17 @@ def _pack(hashed: Column, place: Column) -> Column:
     return F.shiftleft(hashed, _PLACE_BITS).bitwiseOR(place.cast("long").bitwiseAND(F.lit(_PLACE)))
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text in order, an array; a null text counts as empty."""
+    spaced = _let(
+        F.translate(F.coalesce(text, F.lit("")), "\t\n\r", "   "),
+        lambda t: F.when(t.rlike(f"{UNSPACED}|{_LONG}"), F.regexp_replace(t, _WORD_ENDS, " ")).otherwise(t),
+    )
+    return F.split(spaced, " ")
+
+
 def order_minhash(text: Column, selected: int = SELECTED) -> Column:
     """The tuples of a text's fingerprint in text order, an array of 32-bit numbers; a null text counts as empty."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\r", "   ")
 
     def pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
@@ -78,7 +99,7 @@ def order_minhash(text: Column, selected: int = SELECTED) -> Column:
             lambda a, b: F.shiftrightunsigned(F.xxhash64(a["kmer"], b["kmer"]), 32),
         )
 
-    kmers = _let(F.split(spaced, " "), pairs)
+    kmers = _let(words_of(text), pairs)
     by_hash = F.sort_array(F.transform(kmers, _pack))
     smallest = F.slice(F.sort_array(_let(by_hash, numbered)), 1, selected)
     placed = F.transform(

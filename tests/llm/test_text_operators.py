@@ -6,6 +6,8 @@ All texts here are made up for the tests.
 import hashlib
 import random
 import re
+import string
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -414,6 +416,56 @@ def test_moved_passages_change_the_fingerprint(spark):
     assert len(found[3]) == 50 and len(found[4]) == 60  # repeated words count each time
 
 
+def plain_order_fingerprint(text, selected):
+    """The fingerprint by its definition, one word at a time."""
+
+    def hashed(value, seed=42):
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+        return xxhash.xxh64_intdigest(data, seed)
+
+    def unspaced(c):
+        return unicodedata.name(c, "").startswith(("CJK UNIFIED", "HIRAGANA", "THAI"))
+
+    words = []
+    for word in re.split("[ \t\n\r]", text):
+        start = 0
+        for i in range(1, len(word)):
+            late = i > order_minhash.WHOLE_WORD and word[i - 1] in "aeiouAEIOU05" + string.punctuation
+            if unspaced(word[i - 1]) or unspaced(word[i]) or late:
+                words.append(word[start:i])
+                start = i
+        words.append(word[start:])
+    seen, kmers = Counter(), []
+    for place, word in enumerate(words):
+        pair = hashed(word) if place + 1 == len(words) else hashed(words[place + 1], hashed(word))
+        kmer = pair % 2**33
+        number = seen[kmer].to_bytes(4, "little")
+        seen[kmer] += 1
+        kmers.append((xxhash.xxh64_intdigest(number, hashed(kmer)) % 2**33, place))
+    # The first bit is the sign of the number that is sorted.
+    smallest = sorted(kmers, key=lambda k: ((k[0] + 2**32) % 2**33, k[1]))[:selected]
+    in_order = [kmer for kmer, _ in sorted(smallest, key=lambda k: k[1])]
+    pairs = [hashed(b, hashed(a)) for a, b in zip(in_order, in_order[1:])]
+    return [h >> 32 for h in [*pairs, hashed(in_order[-1])]]
+
+
+def test_fingerprints_match_their_definition_in_any_script(spark):
+    draw = random.Random(5)
+    han = "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(900))
+    thai = "".join(chr(draw.randrange(0x0E01, 0x0E2F)) for _ in range(900))
+    code = "".join(draw.choice(string.ascii_letters + string.digits + "+/") for _ in range(4000))
+    english = prose(3, 400)
+    sources = [han, thai, code, english, f"{english}\n{han[:50]} mixed{han[50:90]}text {code[:300]}"]
+    for edited in (text[: len(text) * 3 // 4] + text[: len(text) // 4][::-1] for text in list(sources)):
+        sources.append(edited)
+    sources += ["", " ", "x", "漢", "a" * 500, "of of of of", code[:64], code[:65] + " " + code[:66]]
+    prints = order_minhash.order_minhash(F.col("text")).alias("tuples")
+    found = {r.doc_id: r.tuples for r in table(spark, list(enumerate(sources))).select("doc_id", prints).collect()}
+    assert found == {i: plain_order_fingerprint(text, order_minhash.SELECTED) for i, text in enumerate(sources)}
+    for i in range(5):  # three quarters of the text are the same in every script
+        assert len(set(found[i]) & set(found[i + 5])) > 0.2 * len(set(found[i]) | set(found[i + 5])), i
+
+
 # Archives
 
 
