@@ -17,13 +17,14 @@ from fillwise.operators.dedup import keep_latest_flagged
 from fillwise.operators.validation import DEFAULT_REGION
 
 
-def stage_orders(raw_orders: DataFrame) -> DataFrame:
-    """Every raw order row with canonical_sku, parsed dates and a default region.
+def stage_orders(raw_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw order row with canonical_sku, parsed dates and a default region, after the columns of ``keep``.
 
     No row is dropped: repeated rows and repeated order_ids stay. A narrow
     projection; no shuffle.
     """
     return raw_orders.select(
+        *keep,
         "order_id",
         "customer_code",
         "customer_name",
