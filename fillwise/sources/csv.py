@@ -86,6 +86,13 @@ def place_ranges(ranges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(placed)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from new files, so that its size is known: a small side of a join then moves to the large one."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def csv_records(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """(source_file, record, text) of every record in files or folders, the header being record 1."""
     read = (
@@ -99,10 +106,8 @@ def csv_records(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
         )
     )
     # Written, since another read could divide the files in another way.
-    path = scratch_dir(spark, "csv-lines")
     schema = f"source_file string, start bigint, position bigint, value string, outside {_CASE}, inside {_CASE}"
-    read.mapInArrow(number_records, schema).write.parquet(path)
-    lines = spark.read.schema(schema).parquet(path)
+    lines = _written(read.mapInArrow(number_records, schema), "csv-lines")
     last = F.max_by(F.struct("outside", "inside"), "position")
     ranges = (
         lines.groupBy("source_file", "start")
@@ -110,6 +115,7 @@ def csv_records(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
         .groupBy("source_file")
         .applyInArrow(place_ranges, "source_file string, start bigint, before bigint, open boolean")
     )
+    ranges = _written(ranges, "csv-ranges")
     own = F.when(F.col("open"), F.col("inside")).otherwise(F.col("outside"))
     placed = (
         lines.join(ranges, ["source_file", "start"])
@@ -146,7 +152,7 @@ def bind_records(records: DataFrame, columns, optional=()) -> DataFrame:
     reads as NULL. ``position`` is the place of a record among the file's data
     lines, from 1.
     """
-    headers = feed_headers(records)
+    headers = _written(feed_headers(records), "csv-headers")
     fields = {h: next(csv.reader([h]), []) for (h,) in headers.select("header").distinct().collect()}
     if not fields:
         raise ValueError("no feed files given")
@@ -161,9 +167,14 @@ def bind_records(records: DataFrame, columns, optional=()) -> DataFrame:
         names = fields[header]
         schema = ", ".join(f"c{i} string" for i in range(len(names)))
         found = F.from_csv("text", F.lit(schema), {"escape": '"', "multiLine": "true"})
-        return F.struct(
-            *((found[f"c{names.index(c)}"] if c in names else F.lit(None).cast("string")).alias(c) for c in columns)
-        )
+
+        def declared(r):
+            return F.struct(
+                *((r[f"c{names.index(c)}"] if c in names else F.lit(None).cast("string")).alias(c) for c in columns)
+            )
+
+        # Named once, as the element of an array, a record is parsed once and not for every column.
+        return F.transform(F.array(found), declared)[0]
 
     row = F.coalesce(*(F.when(F.col("header") == h, bound(h)) for h in fields))
     return (

@@ -61,3 +61,17 @@ def test_a_record_without_its_last_fields_is_judged_by_the_load_rules(spark, tmp
     assert (report.lines_read, report.lines_loaded, report.first_bad_line) == (4, 3, 3)
     loaded = runs.Warehouse(str(tmp_path / "wh")).raw(spark, "orders").collect()
     assert sorted(str(r.rep_id) for r in loaded) == sorted([values[-1], values[-1], "None"])
+
+
+def test_lines_stay_where_they_are_read(spark, tmp_path):
+    """Places of ranges and headers are small, so they go to the lines, however many lines there are."""
+    draw = random.Random(4)
+    with open(tmp_path / "big.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["x"], *([f"{draw.getrandbits(256):x}"] for _ in range(5000))])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        lines = read_feed_csv(spark, str(tmp_path), ("x",))
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
