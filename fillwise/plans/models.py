@@ -98,21 +98,24 @@ class Models:
         raw_orders: DataFrame,
         raw_shipments: DataFrame,
         cut: Callable[[DataFrame], DataFrame] | None = None,
+        cut_lines: bool = True,
     ):
         """``cut``, when given, materialises the staged relations, the links
         and the reconciled lines (for example ``cut_lineage``), so jobs that
-        read them many times compute each once."""
+        read them many times compute each once. Without ``cut_lines`` the
+        reconciled lines are left out, for jobs that read them once."""
         self.raw_orders = raw_orders
         self.raw_shipments = raw_shipments
         self._cut = cut or (lambda df: df)
+        self._cut_lines = self._cut if cut_lines else (lambda df: df)
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds, cut=None) -> "Models":
-        return cls(feeds.raw_orders, feeds.raw_shipments, cut)
+    def from_feeds(cls, feeds: Feeds, cut=None, cut_lines: bool = True) -> "Models":
+        return cls(feeds.raw_orders, feeds.raw_shipments, cut, cut_lines)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, cut=None) -> "Models":
-        return cls.from_feeds(Feeds.read(spark, data_dir), cut)
+    def read(cls, spark: SparkSession, data_dir: str, cut=None, cut_lines: bool = True) -> "Models":
+        return cls.from_feeds(Feeds.read(spark, data_dir), cut, cut_lines)
 
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -136,7 +139,7 @@ class Models:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._cut(matching.reconciled_lines_from_links(self.stg_orders, self.links))
+        return self._cut_lines(matching.reconciled_lines_from_links(self.stg_orders, self.links))
 
     @cached_property
     def fill_rate(self) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs over the staged models: staging, matching, marts and roll-ups (no writes)."""
+"""Jobs over the staged models: staging, matching, marts and roll-ups.
+
+The match reads the staged relations and the links several times, so these are
+written to scratch files once, and the export lines are checked and cleaned once.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from fillwise.operators import audits, dedup, marts, matching, tracking
 from fillwise.operators.validation import shipment_rows
 from fillwise.plans.models import Feeds, Models
 from fillwise.sources.exports import FULFILLMENT_COLUMNS
+from fillwise.sources.tables import written
 
 # Probabilities reported by the fill-rate quantile job.
 QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -18,6 +23,14 @@ QUANTILE_ACCURACY = 10_000
 CUSTOMER_SKETCH_LG_K = 12
 
 
+def _write(df: DataFrame) -> DataFrame:
+    return written(df, "models")
+
+
+def _matched(spark: SparkSession, data_dir: str) -> Models:
+    return Models.read(spark, data_dir, _write, cut_lines=False)
+
+
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged orders: canonical SKU, parsed dates and default region on every raw row."""
     return Models.read(spark, data_dir).stg_orders
@@ -63,138 +76,138 @@ def shipment_dedup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier 1 links: shipment and order rows joined on the parsed reference."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return matching.direct_matches(m.stg_orders, m.stg_shipments)
 
 
 def open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged order rows with no direct shipment: the pool for inference."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return matching.open_orders(m.stg_orders, m.stg_shipments)
 
 
 def inference_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open orders sharing the SKU of each shipment without a reference."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return matching.inference_candidates(m.stg_orders, m.stg_shipments)
 
 
 def inferred_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier 2 links: reference-less shipments to the single open order with their SKU."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return matching.inferred_matches(m.stg_orders, m.stg_shipments)
 
 
 def match_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole tiered match, each row labelled with its class."""
-    return Models.read(spark, data_dir).match_map
+    return _matched(spark, data_dir).match_map
 
 
 def reconciled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and shipments through the match map, with per-line fill metrics."""
-    return Models.read(spark, data_dir).lines
+    return _matched(spark, data_dir).lines
 
 
 def order_ref_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged shipment's reference: missing, not_numeric, dangling or resolved."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return matching.order_ref_status(m.links, m.latest_shipments)
 
 
 def unmatched_shipment_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each unmatched shipment found no order."""
-    return matching.unmatched_shipment_reasons(Models.read(spark, data_dir).links)
+    return matching.unmatched_shipment_reasons(_matched(spark, data_dir).links)
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, lines and units per match class."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return marts.match_summary(m.match_map, m.lines)
 
 
 def split_shipment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders linked to two or more distinct shipments."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return marts.split_shipment_orders(m.links, m.stg_orders)
 
 
 def fill_rate_by_sku_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart: capped fill rate by canonical product and region, with a hashed row id."""
-    return Models.read(spark, data_dir).fill_rate
+    return _matched(spark, data_dir).fill_rate
 
 
 def unfulfilled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart: orders with no shipment at all and the quantity at risk."""
-    return Models.read(spark, data_dir).unfulfilled
+    return _matched(spark, data_dir).unfulfilled
 
 
 def unmatched_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart: shipments that trace to no order and the volume at risk."""
-    return Models.read(spark, data_dir).unmatched
+    return _matched(spark, data_dir).unmatched
 
 
 def overfilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked lines that shipped more than ordered."""
-    return marts.overfilled_lines(Models.read(spark, data_dir).lines)
+    return marts.overfilled_lines(_matched(spark, data_dir).lines)
 
 
 def partial_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked lines whose notes declare a partial shipment."""
-    return marts.partial_shipment_lines(Models.read(spark, data_dir).lines)
+    return marts.partial_shipment_lines(_matched(spark, data_dir).lines)
 
 
 def fill_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill-rate mart rolled up to regions."""
-    return marts.fill_rate_by_region(Models.read(spark, data_dir).lines)
+    return marts.fill_rate_by_region(_matched(spark, data_dir).lines)
 
 
 def fill_rate_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rate and never-shipped orders per ordering customer."""
-    return marts.fill_rate_by_customer(Models.read(spark, data_dir).lines)
+    return marts.fill_rate_by_customer(_matched(spark, data_dir).lines)
 
 
 def fill_rate_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rate, customers and never-shipped orders per sales representative."""
-    return marts.fill_rate_by_rep(Models.read(spark, data_dir).lines)
+    return marts.fill_rate_by_rep(_matched(spark, data_dir).lines)
 
 
 def backlog_by_sku_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfulfilled quantity at risk by canonical product and region."""
-    return marts.backlog_by_sku_region(Models.read(spark, data_dir).unfulfilled)
+    return marts.backlog_by_sku_region(_matched(spark, data_dir).unfulfilled)
 
 
 def unmatched_volume_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untraced shipment volume by the shipment's own canonical SKU."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return marts.unmatched_volume_by_sku(m.unmatched, m.stg_shipments)
 
 
 def carrier_confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of linked shipments per carrier with delivery confirmed, not confirmed and unknown."""
-    return marts.carrier_confirmation_rate(Models.read(spark, data_dir).links)
+    return marts.carrier_confirmation_rate(_matched(spark, data_dir).links)
 
 
 def order_fulfillment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order once, with what shipped, what is open and whether it was complete on time."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return tracking.order_fulfillment_status(m.stg_orders, m.links)
 
 
 def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and units still unshipped at the end of each month."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return tracking.monthly_backlog(m.stg_orders, m.links)
 
 
 def account_customer_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering customers behind each warehouse account."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return tracking.account_customer_crosswalk(m.stg_orders, m.links)
 
 
 def trace_unmatched_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order suggestions for shipments whose product several open orders share."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return tracking.trace_unmatched_shipments(m.stg_orders, m.stg_shipments, m.links)
 
 
@@ -212,13 +225,15 @@ def late_shipment_fill_impact(spark: SparkSession, data_dir: str, lateness_days:
     """Fill-rate groups that change when shipment lines exported late are included."""
     feeds = Feeds.read(spark, data_dir)
     in_time = audits.lines_in_time(feeds.passing_shipments, feeds.exports.feed_files, lateness_days)
-    reported = Models(feeds.raw_orders, shipment_rows(in_time))
-    return marts.fill_rate_changes(reported.fill_rate, Models.from_feeds(feeds).fill_rate)
+    restated = Models.from_feeds(feeds, _write, cut_lines=False)
+    reported = Models(feeds.raw_orders, shipment_rows(in_time), _write, cut_lines=False)
+    reported.stg_orders = restated.stg_orders
+    return marts.fill_rate_changes(reported.fill_rate, restated.fill_rate)
 
 
 def shipped_qty_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped units in staging against those the marts account for."""
-    m = Models.read(spark, data_dir)
+    m = _matched(spark, data_dir)
     return marts.shipped_qty_conservation(m.stg_shipments, m.lines, m.unmatched)
 
 
@@ -244,7 +259,7 @@ def approx_fill_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Each region keeps a mergeable quantile summary, so the memory per group
     is bounded and every returned value is an actual line rate.
     """
-    lines = marts.linked_lines(Models.read(spark, data_dir).lines).where(
+    lines = marts.linked_lines(_matched(spark, data_dir).lines).where(
         F.col("fill_rate").isNotNull()
     )
     probs = F.array(*[F.lit(p) for p in QUANTILE_PROBABILITIES])

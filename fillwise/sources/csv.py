@@ -30,7 +30,7 @@ from fillwise.sources.exports import (
     ORDER_COLUMNS,
     HeaderError,
 )
-from fillwise.sources.tables import scratch_dir
+from fillwise.sources.tables import written
 
 _FIELD = '(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|)'
 #: Lines that end outside quotes, having begun outside or inside.
@@ -86,13 +86,6 @@ def place_ranges(ranges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(placed)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` read back from new files, so that its size is known: a small side of a join then moves to the large one."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def csv_records(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """(source_file, record, text) of every record in files or folders, the header being record 1."""
     read = (
@@ -107,7 +100,7 @@ def csv_records(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     )
     # Written, since another read could divide the files in another way.
     schema = f"source_file string, start bigint, position bigint, value string, outside {_CASE}, inside {_CASE}"
-    lines = _written(read.mapInArrow(number_records, schema), "csv-lines")
+    lines = written(read.mapInArrow(number_records, schema), "csv-lines")
     last = F.max_by(F.struct("outside", "inside"), "position")
     ranges = (
         lines.groupBy("source_file", "start")
@@ -115,7 +108,7 @@ def csv_records(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
         .groupBy("source_file")
         .applyInArrow(place_ranges, "source_file string, start bigint, before bigint, open boolean")
     )
-    ranges = _written(ranges, "csv-ranges")
+    ranges = written(ranges, "csv-ranges")
     own = F.when(F.col("open"), F.col("inside")).otherwise(F.col("outside"))
     placed = (
         lines.join(ranges, ["source_file", "start"])
@@ -152,7 +145,7 @@ def bind_records(records: DataFrame, columns, optional=()) -> DataFrame:
     reads as NULL. ``position`` is the place of a record among the file's data
     lines, from 1.
     """
-    headers = _written(feed_headers(records), "csv-headers")
+    headers = written(feed_headers(records), "csv-headers")
     fields = {h: next(csv.reader([h]), []) for (h,) in headers.select("header").distinct().collect()}
     if not fields:
         raise ValueError("no feed files given")

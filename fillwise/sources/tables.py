@@ -46,6 +46,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from new files below the checkpoint directory, which ``name`` tells apart.
+
+    Its size is then known, so a small side of a join moves to the large one,
+    and readers of a few columns read only these.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, in any store that Spark reads."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

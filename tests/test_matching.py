@@ -170,3 +170,10 @@ def test_carrier_confirmation_rate(spark, tmp_path):
     data = write_exports(spark, str(tmp_path), [order_line(order_id="1")] * 2, shipments)
     rows = {r["carrier"]: tuple(r)[1:] for r in reconcile.carrier_confirmation_rate(spark, data).collect()}
     assert rows == {"UPS": (4, 2, 1, 1, 0.5, 0.25, 0.25), None: (1, 0, 0, 1, 0.0, 0.0, 1.0)}
+
+
+def test_export_lines_are_cleaned_once_for_the_whole_match(spark, tmp_path):
+    data = write_exports(spark, str(tmp_path), [order_line(order_id="1")], [shipment_line(order_ref="1")])
+    for job in (reconcile.match_map, reconcile.reconciled_lines, reconcile.late_shipment_fill_impact):
+        assert not [f for f in job(spark, data).inputFiles() if "_export.parquet" in f]
+    assert [r.match_type for r in reconcile.match_map(spark, data).collect()] == ["direct"]

@@ -3,7 +3,7 @@
 import pytest
 
 from fillwise.plans import feeds, reconcile
-from fillwise.plans.models import Feeds
+from fillwise.plans.models import Feeds, Models
 
 JOBS = [
     ("stage_shipments", reconcile.stage_shipments),
@@ -12,6 +12,9 @@ JOBS = [
     ("fill_rate_by_sku_region", reconcile.fill_rate_by_sku_region),
     ("inference_candidates", reconcile.inference_candidates),
     ("gate_order_feed", feeds.gate_order_feed),
+    # The jobs above read staged relations and links from files; these plans have every step.
+    ("match_map in one plan", lambda spark, data_dir: Models.read(spark, data_dir).match_map),
+    ("fill_rate_by_sku_region in one plan", lambda spark, data_dir: Models.read(spark, data_dir).fill_rate),
 ]
 
 
@@ -55,7 +58,7 @@ def test_file_filter_of_incremental_loads_reaches_the_scan(spark, sf_small):
     from pyspark.sql import functions as F
 
     from fillwise.operators.validation import check_order_lines
-    from fillwise.plans.models import Feeds
+    from fillwise.plans.models import Feeds, Models
 
     feeds = Feeds.read(spark, sf_small)
     lines = feeds.order_lines.where(F.col("file_id").isin([1, 2]))
