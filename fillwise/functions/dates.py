@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 
 from fillwise.functions.text import _col
 
-US_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+US_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_SHAPE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_us_date(c: Column | str) -> Column:
     """``M/D/YYYY`` text to a date, NULL when it is not one."""
     c = _col(c)
-    return F.when(c.rlike(US_SHAPE), F.try_to_date(c, "M/d/yyyy"))
+    month_day = F.replace(F.substring_index(c, "/", 2), F.lit("/"), F.lit("-"))
+    return F.when(c.rlike(US_SHAPE), F.concat_ws("-", F.substring(c, -4, 4), month_day).try_cast("date"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """``YYYY-M-D`` text to a date, NULL when it is not one."""
     c = _col(c)
-    return F.when(c.rlike(ISO_SHAPE), F.try_to_date(c, "yyyy-M-d"))
+    # A cast reads this shape several times faster than a date pattern does.
+    return F.when(c.rlike(ISO_SHAPE), c.try_cast("date"))
 
 
 def is_us_date(c: Column | str) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # White space removed from both ends of cleaned fields: every Unicode white
 # space character plus the separators U+001C to U+001F, the same set that
 # Python's str.strip() removes.
-EDGE_SPACE = r"(?U)\A[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
-# One edge character of that set, to test a field's first and last character
-# before running the replacement.
-EDGE_CHAR = r"(?U)[\s\x{1c}-\x{1f}]"
+EDGE_SPACES = (
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -21,12 +21,10 @@ def _col(c: Column | str) -> Column:
 def strip_edges(c: Column | str) -> Column:
     """Remove leading and trailing white space; inner text is untouched.
 
-    Most fields carry no padding, so the regular expression only runs on
-    values whose first or last character is white space.
+    Lines have many such fields, and the JVM never compiles a method that grows
+    too long, so this is one short expression.
     """
-    c = _col(c)
-    padded = F.concat(F.substring(c, 1, 1), F.substring(c, -1, 1)).rlike(EDGE_CHAR)
-    return F.when(padded, F.regexp_replace(c, EDGE_SPACE, "")).otherwise(c)
+    return F.trim(_col(c), F.lit(EDGE_SPACES))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -122,3 +122,10 @@ def test_keyword_flag_is_case_insensitive_and_null_preserving(spark):
 def test_surrogate_key_matches_known_id(spark):
     df = spark.createDataFrame([("MSH207LG", "SOUTH")], "a string, b string")
     assert df.select(surrogate_key("a", "b")).first()[0] == "0fea11840d1997c2ab9296beefb87c12"
+
+
+def test_dates_are_whole_texts_of_real_days(spark):
+    texts = ["2/29/2024", "2/29/2023", "02/09/2024", "2024-2-9", "2024-13-01", "0000-01-01", "2024-02-09\n", "2/9/2024\n", " 2024-02-09", "2/9/24"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("i", normalize_date("t").cast("string").alias("d")).orderBy("i").collect()
+    assert [r.d for r in found] == ["2024-02-29", None, "2024-02-09", "2024-02-09", None, "0000-01-01", None, None, None, None]

@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, no pair explosion, no windows over keys."""
 
+import re
+
 import pytest
 
 from fillwise.plans import feeds, reconcile
@@ -64,3 +66,10 @@ def test_file_filter_of_incremental_loads_reaches_the_scan(spark, sf_small):
     lines = feeds.order_lines.where(F.col("file_id").isin([1, 2]))
     plan = plan_of(check_order_lines(lines).where(F.col("rule").isNull()))
     assert "PushedFilters: [In(file_id" in plan or "PushedFilters: [IsNotNull(file_id), In(file_id" in plan
+
+
+def test_cleaning_is_short_enough_for_the_jvm_to_compile(spark, sf_small, capsys):
+    """The JVM interprets methods of more than 8000 bytes for ever, which takes several times as long."""
+    Models.read(spark, sf_small).stg_orders.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
