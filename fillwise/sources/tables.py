@@ -108,7 +108,8 @@ def replace_table(
     if partitions is not None:
         out = out.repartition(partitions)
     version = max(_versions(df.sparkSession, path), default=0) + 1
-    writer = out.write.partitionBy(partition_by) if partition_by else out.write
+    writer = out.write.option("compression", "zstd")
+    writer = writer.partitionBy(partition_by) if partition_by else writer
     writer.parquet(f"{path}/version={version}")
     return int(obs.get["rows"])
 

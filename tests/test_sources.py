@@ -126,3 +126,9 @@ def test_every_bad_file_is_named(spark, tmp_path):
     with pytest.raises(HeaderError) as error:
         feeds.scan_order_export(spark, data)
     assert all(f"bad-{i:02d}.csv" in str(error.value) for i in range(1, 13))
+
+
+def test_replaced_tables_are_written_with_the_closer_compression(spark, tmp_path):
+    replace_table(spark.range(10), str(tmp_path / "t"))
+    files = read_table(spark, str(tmp_path / "t")).inputFiles()
+    assert files and all(".zstd." in f for f in files)
